@@ -54,11 +54,6 @@ def to_state(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     return rows.select(*cols)
 
 
-def state_operation() -> Column:
-    """The operation a stored row stands for: a tombstone is a delete."""
-    return F.when(F.col("is_deleted"), F.lit(OP_DELETE)).otherwise(F.lit("upsert"))
-
-
 def reduce_changes(conformed: DataFrame, feed: FeedSpec, by_file: bool = False) -> DataFrame:
     """Latest event per key within one batch: event time, then delete before
     upsert, then greater event id (``by_file`` puts the raw file name before

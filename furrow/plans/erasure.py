@@ -261,9 +261,122 @@ def write_responses(advanced: DataFrame, outbox: str) -> DataFrame:
     return resp.drop("body")
 
 
+def responses_into(spark: SparkSession, root: str, folder: str, now: dt.datetime = NOW, buffer_days: int = BUFFER_DAYS) -> tuple[DataFrame, str]:
+    """Run the flow up to the responses, writing them to ``folder/outbox``."""
+    v = verdicts(spark, root, now, folder)
+    advanced = erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days)
+    advanced.write.mode("overwrite").parquet(f"{folder}/requests/advanced")
+    outbox = f"{folder}/outbox"
+    return write_responses(spark.read.parquet(f"{folder}/requests/advanced"), outbox), outbox
+
+
 def erasure_responses(spark: SparkSession, root: str, now: dt.datetime = NOW, buffer_days: int = BUFFER_DAYS) -> DataFrame:
     """JSON responses of completed or failed requests, written to the outbox."""
-    folder = run_folder(spark, "responses")
-    v = verdicts(spark, root, now, folder)
-    advanced = erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days).persist()
-    return write_responses(advanced, f"{folder}/outbox")
+    return responses_into(spark, root, run_folder(spark, "responses"), now, buffer_days)[0]
+
+
+def run_erasure_workflow(
+    spark: SparkSession,
+    root: str,
+    raw_root: str,
+    folder: str,
+    now: dt.datetime = NOW,
+    buffer_days: int = BUFFER_DAYS,
+    fmt: str = "org.apache.spark.sql.avro.AvroFileFormat",
+) -> DataFrame:
+    """The whole erasure flow over a raw zone of imported records.
+
+    ``raw_root`` holds the raw files of every imported topic; ``root`` holds
+    the uploaded archives. Emitted farm deletes land in the raw zone and are
+    applied by change capture; raw user files are masked in place; the
+    request ledger is written last. Returns (request_id, status, status_reason).
+    """
+    from ..plans.ingest import IngestPaths, run_ingest
+    from ..sources.raw import rewrite_raw_files, write_raw_files
+
+    def raw(feed) -> DataFrame:
+        return read_raw(spark, raw_root, feed, fmt)
+
+    users_raw = spark.read.format(fmt).option("recursiveFileLookup", "true").load(raw_root).filter(
+        F.col("avroFilePath").startswith("imported-user/")
+    )
+    opened = erasure.open_requests(users_raw, now)
+    triaged = erasure.triage_requests(opened, erasure.known_users(users_raw), now)
+    ledger_dir = f"{folder}/requests"
+    triaged.write.mode("overwrite").parquet(f"{ledger_dir}/triaged")
+    triaged = spark.read.parquet(f"{ledger_dir}/triaged")
+    in_progress = triaged.filter(F.col("status") == erasure.INPROGRESS)
+
+    # Attachments named by map records, extracted once for this run.
+    maps_raw = spark.read.format(fmt).option("recursiveFileLookup", "true").load(raw_root).filter(
+        F.col("avroFilePath").startswith("imported-map/")
+    )
+    storage = f"{folder}/attachments"
+    members = attachments.expand_archives(
+        table(spark, root, "map_archives"), maps_raw.select(F.col("data.sourceFile.name").alias("path")), OUT_ROOT, storage
+    )
+    members.write.mode("overwrite").parquet(f"{storage}/_members")
+    extracted = Attachments(spark.read.parquet(f"{storage}/_members"), storage)
+    maps = attachments.validate_attachments(curate(conformed_state(raw(feeds.MIGRATED_MAPS), feeds.MIGRATED_MAPS), presets.MIGRATED_MAPS), extracted.members, OUT_ROOT)
+
+    long = erasure.cascade_long(
+        in_progress,
+        conformed_state(raw(feeds.MIGRATED_FARMS), feeds.MIGRATED_FARMS),
+        conformed_state(raw(feeds.MIGRATED_FIELDS), feeds.MIGRATED_FIELDS),
+        conformed_state(raw(feeds.MIGRATED_SEASONS), feeds.MIGRATED_SEASONS),
+        maps,
+    )
+    closure_df = erasure.cascade_closure(in_progress, long)
+    closure_df.write.mode("overwrite").parquet(f"{folder}/closure")
+    closure_df = spark.read.parquet(f"{folder}/closure")
+
+    # Cascade: farm deletes into the raw zone, then change capture applies them.
+    deletes = erasure.cascade_delete_events(closure_df, now)
+    raw_file = f"imported-farm/{now.strftime('year=%Y/month=%m/day=%d')}/imported-farm+erasure+{now.strftime('%Y%m%d%H%M%S')}.avro"
+    envelopes = erasure.cascade_envelopes(deletes, raw_file)
+    if not envelopes.isEmpty():
+        write_raw_files(spark, envelopes.withColumn("_file", F.col("avroFilePath")), raw_root, f"{folder}/staging/cascade", fmt, path_col="_file")
+    conformed = f"{folder}/zones"
+    for feed in (feeds.MIGRATED_USERS, feeds.MIGRATED_FARMS):
+        run_ingest(spark, raw(feed), feed, IngestPaths.under(conformed, feed), job=f"{feed.name}-ingest", run_id="erasure")
+    farms_table = spark.read.parquet(f"{conformed}/conformed/{feeds.MIGRATED_FARMS.name}")
+    users_table = spark.read.parquet(f"{conformed}/conformed/{feeds.MIGRATED_USERS.name}")
+
+    # Raw history: every file holding a pending entity's events is masked in place.
+    ledger = spark.read.parquet(f"{conformed}/ledger/lineage").filter(F.col("table_name") == feeds.MIGRATED_USERS.name)
+    pending = ledger_pending(ledger, feeds.MIGRATED_USERS.name, now, 0)
+    targets = ledger_files(ledger, pending)
+    targets.write.mode("overwrite").parquet(f"{folder}/erase_targets")
+    targets = spark.read.parquet(f"{folder}/erase_targets")
+    rewrite_raw_files(
+        spark, raw_root, targets,
+        lambda rows, listed: erasure.mask_listed(rows, listed, feeds.MIGRATED_USERS.key_path, [f"data.{c}" for c in USER_PII]),
+        f"{folder}/staging/erase", fmt,
+    )
+    close_ledger(ledger, pending, targets, now).write.mode("overwrite").parquet(f"{conformed}/ledger/lineage_closed")
+
+    # Attachments, verification, status and responses.
+    remaining = purge(spark, extracted, closure_df)
+    remaining.write.mode("overwrite").parquet(f"{folder}/attachments_left")
+    layers = [
+        ("migrated_users", users_table, "sourceUserId", USER_PII, "user"),
+        ("curated_migrated_users", curate(users_table, presets.MIGRATED_USERS), "sourceUserId", USER_PII, "user"),
+        ("migrated_farms", farms_table, "sourceFarmId", FARM_PII, "farm"),
+    ]
+    erased = erasure.verify_erasure(closure_df, layers)
+    listing = attachments.extracted_listing(spark, storage, OUT_ROOT) if fs.exists(spark, f"{storage}/{OUT_ROOT}") else remaining.select("path")
+    files_gone = erasure.verify_files_gone(closure_df, listing)
+    advanced = erasure.advance_requests(in_progress, erased, files_gone, now, buffer_days)
+    advanced.write.mode("overwrite").parquet(f"{ledger_dir}/advanced")
+    advanced = spark.read.parquet(f"{ledger_dir}/advanced")
+    write_responses(advanced, f"{folder}/outbox")
+    final = triaged.join(advanced.select("request_id", F.col("status").alias("_s"), F.col("status_reason").alias("_r"), F.col("status_updated_at").alias("_u")), "request_id", "left")
+    final = final.select(
+        "request_id", "source_user_id", "client_code",
+        F.coalesce(F.col("_s"), F.col("status")).alias("status"),
+        F.when(F.col("_s").isNotNull(), F.col("_r")).otherwise(F.col("status_reason")).alias("status_reason"),
+        "created_ts",
+        F.coalesce(F.col("_u"), F.col("status_updated_at")).alias("status_updated_at"),
+    )
+    final.write.mode("overwrite").parquet(f"{ledger_dir}/final")
+    return spark.read.parquet(f"{ledger_dir}/final").select("request_id", "status", "status_reason")

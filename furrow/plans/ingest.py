@@ -42,10 +42,17 @@ class IngestPaths:
         )
 
 
-def read_raw(spark: SparkSession, paths: str | list[str], feed: FeedSpec) -> DataFrame:
-    """Read raw event files with the feed's declared schema (only declared paths)."""
+def read_raw(spark: SparkSession, paths: str | list[str], feed: FeedSpec, fmt: str = "parquet") -> DataFrame:
+    """Read raw event files with the feed's declared schema (only declared paths).
+
+    ``fmt`` is the raw file format: Parquet for tables of landed events, or
+    the Avro class name for a raw zone of Avro files (read at any depth).
+    """
     paths = [paths] if isinstance(paths, str) else paths
-    return spark.read.schema(raw_schema(feed)).parquet(*paths)
+    reader = spark.read.format(fmt).schema(raw_schema(feed))
+    if fmt != "parquet":
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(paths)
 
 
 def conformed_state(raw: DataFrame, feed: FeedSpec) -> DataFrame:

@@ -72,8 +72,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete a path this job created (staging output, replaced partitions)."""
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the calling job created in this run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -82,3 +82,17 @@ def delete(spark: SparkSession, path: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one rename that replaces an existing ``dst``."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), sc._jsc.hadoopConfiguration())
+    parent = d.getParent()
+    if parent is not None and not context.util().exists(parent):
+        context.mkdir(parent, jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    options = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(jvm.org.apache.hadoop.fs.Path(src), d, options)

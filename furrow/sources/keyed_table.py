@@ -122,3 +122,17 @@ def merge_into_table(
     emptied = [v for v in affected if v not in kept_parts]
     _clear_partitions(spark, path, rewritten.schema, partition, emptied)
     return {"written": True, "partitions": affected}
+
+
+def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Expose files at ``path`` as table ``name`` without copying; a second call is a no-op.
+
+    Partition folders under the location are discovered and registered.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=fmt)
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+    return spark.table(name)
