@@ -86,13 +86,27 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` in one rename that replaces an existing ``dst``."""
+    replace_many(spark, [(src, dst)])
+
+
+def replace_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Replacing renames of many files through one file context (metadata calls only)."""
+    if not moves:
+        return
     sc = spark.sparkContext
     jvm = sc._jvm
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), sc._jsc.hadoopConfiguration())
-    parent = d.getParent()
-    if parent is not None and not context.util().exists(parent):
-        context.mkdir(parent, jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
-    options = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(jvm.org.apache.hadoop.fs.Path(src), d, options)
+    hfs = jvm.org.apache.hadoop.fs
+    first = hfs.Path(moves[0][1])
+    context = hfs.FileContext.getFileContext(first.toUri(), sc._jsc.hadoopConfiguration())
+    options = sc._gateway.new_array(hfs.Options.Rename, 1)
+    options[0] = hfs.Options.Rename.OVERWRITE
+    made = set()
+    permission = hfs.permission.FsPermission.getDirDefault()
+    for src, dst in moves:
+        d = hfs.Path(dst)
+        parent = d.getParent()
+        key = parent.toString() if parent is not None else ""
+        if parent is not None and key not in made:
+            context.mkdir(parent, permission, True)
+            made.add(key)
+        context.rename(hfs.Path(src), d, options)

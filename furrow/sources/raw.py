@@ -79,17 +79,24 @@ def write_raw_files(spark: SparkSession, events: DataFrame, root: str, staging:
     """
     if fs.list_files(spark, staging):
         raise RuntimeError(f"staging folder {staging} holds leftovers of an earlier run")
-    events.repartition(path_col).write.mode("overwrite").partitionBy(path_col).format(fmt).save(staging)
-    written = []
-    for part_dir in fs.list_dirs(spark, staging):
-        if not part_dir.startswith(f"{path_col}="):
-            continue
-        name = unquote(part_dir.split("=", 1)[1])
-        files = [p for p, _ in fs.list_files(spark, f"{staging}/{part_dir}", recursive=False) if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
+    # An explicit task count keeps the writes parallel (one task per file value).
+    tasks = max(spark.sparkContext.defaultParallelism * 2, 1)
+    events.repartition(tasks, path_col).write.mode("overwrite").partitionBy(path_col).format(fmt).save(staging)
+    by_dir: dict[str, list[str]] = {}
+    prefix = f"{path_col}="
+    for path, _ in fs.list_files(spark, staging, recursive=True):
+        parent, name = path.rsplit("/", 1)
+        folder = parent.rsplit("/", 1)[-1]
+        if folder.startswith(prefix) and not name.startswith((".", "_")):
+            by_dir.setdefault(folder, []).append(path)
+    moves, written = [], []
+    for folder, files in by_dir.items():
+        name = unquote(folder[len(prefix):])
         if len(files) != 1:
             raise RuntimeError(f"expected one staged file for {name}, found {len(files)}")
-        fs.replace(spark, files[0], f"{root.rstrip('/')}/{name}")
+        moves.append((files[0], f"{root.rstrip('/')}/{name}"))
         written.append(name)
+    fs.replace_many(spark, moves)
     fs.remove_staging(spark, staging)
     return written
 
@@ -113,7 +120,7 @@ def rewrite_raw_files(
     if not names:
         return []
     paths = [f"{root.rstrip('/')}/{n}" for n in names]
-    rows = spark.read.format(fmt).load(*paths).withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
+    rows = spark.read.format(fmt).load(paths).withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
     listed = targets.select(F.col("raw_file").alias("source_file"), F.col("entity_id").alias("_entity")).distinct().withColumn("_erase", F.lit(True))
     tagged = rewrite(rows, listed)
     before = rows.groupBy("source_file").count().withColumnRenamed("count", "n")
