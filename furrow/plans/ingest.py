@@ -19,7 +19,7 @@ from ..operators.envelope import conform_feed, drop_blank_keys
 from ..operators.lineage import record_lineage
 from ..operators.merge import reduce_changes, upsert
 from ..operators.warehouse import operation_counts
-from ..sources.keyed_table import PARTITION, merge_into_table, read_keyed_table
+from ..sources.keyed_table import merge_into_table, read_keyed_table
 from ..specs import FeedSpec, raw_schema
 
 
@@ -76,8 +76,8 @@ def run_ingest(
         counts = operation_counts(raw_feed_rows(raw, feed), feed, job, run_id)
         counts.write.mode("append").parquet(paths.metrics)
         accepted = drop_blank_keys(classified, feed.key)
-        record_lineage(accepted, feed).write.mode("append").parquet(paths.ledger)
-        batch = reduce_changes(accepted, feed).hint("rebalance", PARTITION)
+        append_lineage(spark, record_lineage(accepted, feed), paths.ledger)
+        batch = reduce_changes(accepted, feed)
         summary = merge_into_table(
             spark, batch, paths.table, feed.key, lambda stored, changes: upsert(stored, changes, feed.key), paths.staging
         )
@@ -86,6 +86,16 @@ def run_ingest(
         classified.unpersist()
 
 
+def append_lineage(spark: SparkSession, rows: DataFrame, ledger: str) -> None:
+    """Append ledger rows not yet recorded (same event in the same raw file), so replays add nothing."""
+    from ..sources import fs
+
+    if fs.exists(spark, ledger):
+        known = spark.read.parquet(ledger).select("event_id", "raw_file", "table_name")
+        rows = rows.join(known, ["event_id", "raw_file", "table_name"], "left_anti")
+    rows.write.mode("append").parquet(ledger)
+
+
 def raw_feed_rows(raw: DataFrame, feed: FeedSpec) -> DataFrame:
     if feed.path_prefix:
         return raw.filter(F.col("avroFilePath").startswith(feed.path_prefix))

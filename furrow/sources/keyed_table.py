@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ from . import fs
 
 PARTITION = "created_at"
 BOOKKEEPING_PREFIX = "_"
+# Bounded file size for a day partition of a very large table.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def for_partitioned_write(df: DataFrame, partition: str = PARTITION) -> DataFrame:
+    """Spread rows over the session's shuffle tasks by partition value before a write.
+
+    A keyed table holds one row per key, so its rows spread evenly over event
+    days: hashing by day gives balanced writer tasks and one file per day per
+    task, with ``MAX_RECORDS_PER_FILE`` bounding file size.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, F.col(partition))
 
 
 def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None, partition: str = PARTITION) -> DataFrame:
@@ -36,7 +50,14 @@ def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str] | No
 def write_keyed_table(df: DataFrame, path: str, table: str | None = None, partition: str = PARTITION) -> None:
     """Initial load: replace all content of the table, partitioned by ``partition``,
     and register it in the catalog under ``table`` when given."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).format("parquet")
+    writer = (
+        for_partitioned_write(df, partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(partition)
+        .format("parquet")
+    )
     if table:
         writer.option("path", path).saveAsTable(table)
     else:
@@ -97,33 +118,46 @@ def merge_into_table(
         return {"written": False, "partitions": []}
     columns = changes.columns
     if not fs.exists(spark, path):
-        changes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
+        for_partitioned_write(changes, partition).write.mode("overwrite").option("partitionOverwriteMode", "static").option(
+            "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+        ).partitionBy(partition).parquet(path)
         return {"written": True, "partitions": None}
     state = read_keyed_table(spark, path, columns, partition)
     keys = changes.select(key).distinct()
     touched = state.join(keys, on=key, how="left_semi")
-    merged = merge(touched, changes).select(*columns)
-    staged_path = f"{staging}/merge-{uuid.uuid4().hex[:10]}"
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staged_path)
-    staged = read_keyed_table(spark, staged_path, columns, partition)
-    # Partition values are one per day: a small list, safe to bring to the driver.
-    old_parts = {r[0] for r in touched.select(partition).distinct().collect()}
-    new_parts = {r[0] for r in staged.select(partition).distinct().collect()}
-    affected = sorted(old_parts | new_parts, key=lambda v: (v is None, v))
-    in_affected: Column = F.col(partition).isin([v for v in affected if v is not None])
-    if None in affected:
-        in_affected = in_affected | F.col(partition).isNull()
-    untouched = state.filter(in_affected).join(keys, on=key, how="left_anti")
-    rewritten_path = f"{staging}/partitions-{uuid.uuid4().hex[:10]}"
-    untouched.unionByName(staged).write.mode("overwrite").partitionBy(partition).parquet(rewritten_path)
+    merged = merge(touched, changes).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Partition values are one per day: a small list, safe to bring to the driver.
+        old_parts = {r[0] for r in touched.select(partition).distinct().collect()}
+        new_parts = {r[0] for r in merged.select(partition).distinct().collect()}
+        affected = sorted(old_parts | new_parts, key=lambda v: (v is None, v))
+        in_affected: Column = F.col(partition).isin([v for v in affected if v is not None])
+        if None in affected:
+            in_affected = in_affected | F.col(partition).isNull()
+        untouched = state.filter(in_affected).join(keys, on=key, how="left_anti")
+        rewritten_path = f"{staging}/partitions-{uuid.uuid4().hex[:10]}"
+        for_partitioned_write(untouched.unionByName(merged), partition).write.mode("overwrite").option(
+            "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+        ).partitionBy(partition).parquet(rewritten_path)
+    finally:
+        merged.unpersist()
+    kept_parts = {_partition_value(d, partition) for d in fs.list_dirs(spark, rewritten_path) if d.startswith(f"{partition}=")}
     rewritten = read_keyed_table(spark, rewritten_path, columns, partition)
-    kept_parts = {r[0] for r in rewritten.select(partition).distinct().collect()}
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "maxRecordsPerFile", MAX_RECORDS_PER_FILE
+    ).partitionBy(partition).parquet(path)
     emptied = [v for v in affected if v not in kept_parts]
     _clear_partitions(spark, path, rewritten.schema, partition, emptied)
     return {"written": True, "partitions": affected}
 
 
+def _partition_value(folder: str, partition: str):
+    from urllib.parse import unquote
+
+    value = unquote(folder[len(partition) + 1 :])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Expose files at ``path`` as table ``name`` without copying; a second call is a no-op.
 
