@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Listing a few hundred day partitions needs tens of tasks, not one per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -124,17 +124,17 @@ def merge_into_table(
         return {"written": True, "partitions": None}
     state = read_keyed_table(spark, path, columns, partition)
     keys = changes.select(key).distinct()
-    touched = state.join(keys, on=key, how="left_semi")
+    # Step 1 reads only the key and partition columns (Parquet column pruning)
+    # to find the partitions that hold a touched key; partition values are one
+    # per day, a small list that is safe to bring to the driver.
+    old_parts = {r[0] for r in state.select(key, partition).join(keys, on=key, how="left_semi").select(partition).distinct().collect()}
+    # Step 2 reads full rows from those partitions only (partition pruning).
+    touched = state.filter(_in_partitions(partition, old_parts)).join(keys, on=key, how="left_semi")
     merged = merge(touched, changes).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Partition values are one per day: a small list, safe to bring to the driver.
-        old_parts = {r[0] for r in touched.select(partition).distinct().collect()}
         new_parts = {r[0] for r in merged.select(partition).distinct().collect()}
         affected = sorted(old_parts | new_parts, key=lambda v: (v is None, v))
-        in_affected: Column = F.col(partition).isin([v for v in affected if v is not None])
-        if None in affected:
-            in_affected = in_affected | F.col(partition).isNull()
-        untouched = state.filter(in_affected).join(keys, on=key, how="left_anti")
+        untouched = state.filter(_in_partitions(partition, set(affected))).join(keys, on=key, how="left_anti")
         rewritten_path = f"{staging}/partitions-{uuid.uuid4().hex[:10]}"
         for_partitioned_write(untouched.unionByName(merged), partition).write.mode("overwrite").option(
             "maxRecordsPerFile", MAX_RECORDS_PER_FILE
@@ -151,6 +151,14 @@ def merge_into_table(
     return {"written": True, "partitions": affected}
 
 
+def _in_partitions(partition: str, values: set) -> Column:
+    present = [v for v in values if v is not None]
+    cond = F.col(partition).isin(present) if present else F.lit(False)
+    if None in values:
+        cond = cond | F.col(partition).isNull()
+    return cond
+
+
 def _partition_value(folder: str, partition: str):
     from urllib.parse import unquote
 
