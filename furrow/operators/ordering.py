@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+def _join_buckets(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to their (key, bucket) summary; a null bucket matches a null bucket."""
+    other = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(BUCKET).alias("_s_bucket"),
+                           *[F.col(c) for c in summary.columns if c not in keys and c != BUCKET])
+    cond = F.col(BUCKET).eqNullSafe(F.col("_s_bucket"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    joined = rows.join(other, cond, "inner")
+    return joined.drop(*[f"_s_{k}" for k in keys], "_s_bucket")
+
+
 def bucketed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column, name: str = "row_number") -> DataFrame:
     """``row_number() over (partition by keys order by order)``, computed per bucket.
 
@@ -30,7 +41,7 @@ def bucketed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     sizes = ranked.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = ranked.join(offsets, on=[*keys, BUCKET], how="inner")
+    joined = _join_buckets(ranked, offsets, keys)
     return joined.withColumn(name, (F.col("_before") + F.col("_rn_in")).cast("int")).drop("_before", "_rn_in", BUCKET)
 
 
@@ -56,7 +67,7 @@ def bucketed_next(
     firsts = with_bucket.groupBy(*keys, BUCKET).agg(F.min(order_struct).alias("_first"))
     following = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc_nulls_first())
     firsts = firsts.withColumn("_next_bucket", F.lead(F.struct(F.col("_first.v").alias("v")), 1).over(following)).drop("_first")
-    joined = nxt.join(firsts, on=[*keys, BUCKET], how="inner")
+    joined = _join_buckets(nxt, firsts, keys)
     successor = F.coalesce(F.col("_next_in"), F.col("_next_bucket"))
     return (
         joined.withColumn(name, successor.getField("v"))

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace as _replace
+
 from .. import feeds
 from .conformed_sql import event_time_sql, feed_state_sql
 
@@ -142,3 +144,135 @@ SELECT min(CAST(regexp_extract(avroFilePath, 'year=([0-9]{4})/month=([0-9]{2})/d
                regexp_extract(avroFilePath, 'year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})', 3) AS BIGINT)) AS last_commit
 FROM field_events
 """
+
+# Merges, history and curation ------------------------------------------------
+
+
+LANDING = "CAST(regexp_extract(avroFilePath, 'year=([0-9]{4})', 1) || '-' || regexp_extract(avroFilePath, 'month=([0-9]{2})', 1) || '-' || regexp_extract(avroFilePath, 'day=([0-9]{2})', 1) AS VARCHAR)"
+COMMIT = "CAST(regexp_extract(avroFilePath, 'year=([0-9]{4})', 1) || regexp_extract(avroFilePath, 'month=([0-9]{2})', 1) || regexp_extract(avroFilePath, 'day=([0-9]{2})', 1) AS BIGINT)"
+FIELD_UPSERTS = _replace(feeds.FIELDS, deletes=())
+FIELD_DELETES = _replace(feeds.FIELDS, inserts=(), updates=(), deletes=("FieldDeleted",))
+
+
+def _rows(table: str, where: str) -> str:
+    return f"(SELECT * FROM {table} WHERE {where}) AS src"
+
+
+UPSERT_SQL = f"""
+WITH u AS (
+  SELECT *, 0 AS r FROM ({feed_state_sql(feeds.FIELDS, _rows("field_events", f"{LANDING} < '2024-01-01'"))}) s
+  UNION ALL
+  SELECT *, 1 FROM ({feed_state_sql(FIELD_UPSERTS, _rows("field_events", f"{LANDING} >= '2024-01-01'"))}) c
+)
+SELECT * EXCLUDE (r, rn) FROM (SELECT *, row_number() OVER (PARTITION BY fieldId ORDER BY dateTimeOccurred DESC NULLS LAST, r DESC) AS rn FROM u) t WHERE rn = 1
+"""
+
+SOFT_DELETE_SQL = f"""
+WITH u AS (
+  SELECT *, 0 AS r FROM ({feed_state_sql(FIELD_UPSERTS, "field_events")}) s
+  UNION ALL
+  SELECT *, 1 FROM ({feed_state_sql(FIELD_DELETES, "field_events")}) d
+)
+SELECT * EXCLUDE (r, rn) FROM (SELECT *, row_number() OVER (PARTITION BY fieldId ORDER BY dateTimeOccurred DESC NULLS LAST, r DESC) AS rn FROM u) t WHERE rn = 1
+"""
+
+HARD_DELETE_SQL = f"""
+SELECT * FROM ({feed_state_sql(FIELD_UPSERTS, "field_events")}) s
+WHERE fieldId NOT IN (SELECT data.fieldId FROM field_events WHERE eventType = 'FieldDeleted' AND data.fieldId IS NOT NULL)
+"""
+
+MERGE_IF_NEWER_SQL = f"""
+WITH u AS (
+  SELECT *, 1 AS r FROM ({feed_state_sql(feeds.FARMS, _rows("farm_events", f"{LANDING} < '2024-01-01'"))}) t
+  UNION ALL
+  SELECT *, 0 FROM ({feed_state_sql(feeds.FARMS, _rows("farm_events", f"{LANDING} >= '2024-01-01'"))}) s
+)
+SELECT * EXCLUDE (r, rn) FROM (SELECT *, row_number() OVER (PARTITION BY farmId ORDER BY dateTimeOccurred DESC NULLS LAST, r DESC) AS rn FROM u) x WHERE rn = 1
+"""
+
+SCAN_AS_OF_SQL = feed_state_sql(feeds.FIELDS, _rows("field_events", f"{COMMIT} <= 20231231"))
+
+SCAN_CHANGES_SQL = f"""
+SELECT *, {COMMIT} AS batch_id FROM ({feed_state_sql(feeds.FIELDS, _rows("field_events", f"{COMMIT} <= 20240331"))}) s
+WHERE {COMMIT} > 20240101 AND {COMMIT} <= 20240331
+"""
+
+FILTER_LOOKBACK_SQL = f"""
+SELECT fieldId, created_at, eventType FROM ({FIELD_STATE}) s WHERE created_at >= '2024-10-02'
+"""
+
+FIELD_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT ON (avroFilePath, eventId) data.fieldId AS fieldId, eventId, eventType, {event_time_sql()} AS ts,
+         data.fieldName AS fieldName, data.farmId AS farmId,
+         CASE WHEN isnan(data.fieldSize) THEN NULL ELSE data.fieldSize END AS fieldSize, avroFilePath
+  FROM field_events
+  WHERE eventType IN ('FieldAdded', 'FieldUpdated', 'FieldDeleted') AND data.fieldId IS NOT NULL AND data.fieldId <> ''
+)
+SELECT fieldId, eventId, eventType, ts AS valid_from,
+       lead(ts) OVER w AS valid_to,
+       lead(eventId) OVER w IS NULL AS is_current,
+       eventType = 'FieldDeleted' AS is_deleted,
+       fieldName, farmId, fieldSize
+FROM ev
+WINDOW w AS (PARTITION BY fieldId ORDER BY ts ASC NULLS FIRST, (eventType = 'FieldDeleted') DESC, eventId ASC)
+"""
+
+
+def _curated(state: str, select: str) -> str:
+    return f"SELECT {select} FROM ({state}) s WHERE created_at IS NOT NULL AND created_at >= '2022-09-05'"
+
+
+CURATED_USERS_SQL = _curated(USER_STATE, "id AS userId, * EXCLUDE (id, avroFilePath, is_deleted)")
+CURATED_FARMS_SQL = _curated(FARM_STATE, "* EXCLUDE (avroFilePath, is_deleted)")
+CURATED_FIELDS_SQL = _curated(
+    FIELD_STATE, "* EXCLUDE (avroFilePath, is_deleted) REPLACE (CASE WHEN feature IS NULL OR feature = '*****' THEN '{}' ELSE feature END AS feature)"
+)
+CURATED_SEASONS_SQL = _curated(
+    feed_state_sql(feeds.SEASONS, "season_events"),
+    "* EXCLUDE (avroFilePath, is_deleted) REPLACE (CASE WHEN feature IS NULL OR feature = '*****' THEN '{}' ELSE feature END AS feature)",
+)
+
+USER_DELETES = "starts_with(avroFilePath, 'imported-user/')"
+
+OPEN_REQUESTS_SQL = f"""
+SELECT request_id, source_user_id, client_code, 'RECEIVED' AS status, CAST(NULL AS VARCHAR) AS status_reason, created_ts,
+       TIMESTAMP '2025-01-01 00:00:00' AS status_updated_at
+FROM (
+  SELECT data.deletionRequestId AS request_id, data.sourceUserId AS source_user_id, data.clientCode AS client_code,
+         {event_time_sql()} AS created_ts,
+         row_number() OVER (PARTITION BY data.deletionRequestId ORDER BY {event_time_sql()} ASC NULLS LAST, eventId ASC) AS rn
+  FROM migrated_events
+  WHERE {USER_DELETES} AND eventType = 'UserDeleted' AND data.deletionRequestId IS NOT NULL AND data.deletionRequestId <> ''
+) t WHERE rn = 1
+"""
+
+LINEAGE_SQL = f"""
+SELECT DISTINCT ON (avroFilePath, eventId)
+       eventId AS event_id, data.sourceUserId AS entity_id, 'migrated_users' AS table_name, avroFilePath AS raw_file,
+       eventType AS event_type, CAST({LANDING} AS TIMESTAMP) AS processed_ts,
+       CASE WHEN eventType = 'UserDeleted' THEN true END AS is_delete_request,
+       CASE WHEN eventType = 'UserDeleted' THEN false END AS is_delete_performed,
+       CAST(NULL AS TIMESTAMP) AS erased_ts
+FROM migrated_events
+WHERE {USER_DELETES} AND eventType IN ('UserMigrated', 'UserDeleted') AND data.sourceUserId IS NOT NULL AND data.sourceUserId <> ''
+"""
+
+PENDING_ERASURES_SQL = f"""
+SELECT entity_id, max(processed_ts) AS last_processed_ts FROM ({LINEAGE_SQL}) l
+WHERE is_delete_request AND NOT is_delete_performed AND processed_ts >= TIMESTAMP '2024-12-02 00:00:00'
+GROUP BY entity_id
+"""
+
+FILES_TO_ERASE_SQL = f"""
+SELECT DISTINCT entity_id, raw_file FROM ({LINEAGE_SQL}) l
+WHERE entity_id IN (SELECT entity_id FROM ({PENDING_ERASURES_SQL}) p)
+"""
+
+MASK_NESTED_SQL = """
+SELECT eventId, avroFilePath, data.id AS id, data.field IS NULL AS field_is_null,
+       CASE WHEN data.field IS NULL THEN NULL
+            WHEN data.id IN (SELECT data.id FROM season_events WHERE eventType = 'SeasonDeleted' AND data.id IS NOT NULL) THEN '*****'
+            ELSE data.field.feature END AS feature
+FROM season_events
+"""

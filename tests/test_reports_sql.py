@@ -36,3 +36,34 @@ def test_matches_reference_sql(spark, sf, name, query, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     root = f"{data_dir}/odd"
     assert_same(query(spark, root), duck(root), sql)
+
+
+MORE = [
+    ("upsert", "furrow.plans.conformed", "upsert", "UPSERT_SQL"),
+    ("soft_delete", "furrow.plans.conformed", "soft_delete", "SOFT_DELETE_SQL"),
+    ("hard_delete", "furrow.plans.conformed", "hard_delete", "HARD_DELETE_SQL"),
+    ("filter_lookback", "furrow.plans.conformed", "filter_lookback", "FILTER_LOOKBACK_SQL"),
+    ("merge_if_newer", "furrow.plans.curation", "merge_if_newer", "MERGE_IF_NEWER_SQL"),
+    ("curate_users", "furrow.plans.curation", "curate_users", "CURATED_USERS_SQL"),
+    ("curate_farms", "furrow.plans.curation", "curate_farms", "CURATED_FARMS_SQL"),
+    ("curate_fields", "furrow.plans.curation", "curate_fields", "CURATED_FIELDS_SQL"),
+    ("curate_seasons", "furrow.plans.curation", "curate_seasons", "CURATED_SEASONS_SQL"),
+    ("scan_as_of", "furrow.plans.reports", "scan_as_of", "SCAN_AS_OF_SQL"),
+    ("scan_changes", "furrow.plans.reports", "scan_changes", "SCAN_CHANGES_SQL"),
+    ("field_history_versions", "furrow.plans.reports", "field_history_versions", "FIELD_HISTORY_SQL"),
+    ("open_erasure_requests", "furrow.plans.erasure", "open_erasure_requests", "OPEN_REQUESTS_SQL"),
+    ("record_lineage", "furrow.plans.erasure", "record_lineage", "LINEAGE_SQL"),
+    ("pending_erasures", "furrow.plans.erasure", "pending_erasures", "PENDING_ERASURES_SQL"),
+    ("files_to_erase", "furrow.plans.erasure", "files_to_erase", "FILES_TO_ERASE_SQL"),
+    ("mask_nested_pii", "furrow.plans.erasure", "mask_nested_pii", "MASK_NESTED_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,module,func,const", MORE, ids=[m[0] for m in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_match_reference_sql(spark, data_dir, name, module, func, const, folder):
+    import importlib
+
+    root = f"{data_dir}/{folder}"
+    query = getattr(importlib.import_module(module), func)
+    assert_same(query(spark, root), duck(root), getattr(reports_sql, const))
