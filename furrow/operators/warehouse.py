@@ -30,10 +30,13 @@ class RowCountMismatch(RuntimeError):
 
 
 def row_counts(source: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row: source_count, staged_count and whether they match."""
-    s = source.agg(F.count(F.lit(1)).alias("source_count"))
-    t = staged.agg(F.count(F.lit(1)).alias("staged_count"))
-    return s.crossJoin(t).withColumn("counts_match", F.col("source_count") == F.col("staged_count"))
+    """One row: source_count, staged_count and whether they match (one aggregate, no join)."""
+    sides = source.select(F.lit(True).alias("_source")).unionByName(staged.select(F.lit(False).alias("_source")))
+    counts = sides.agg(
+        F.count_if(F.col("_source")).alias("source_count"),
+        F.count_if(~F.col("_source")).alias("staged_count"),
+    )
+    return counts.withColumn("counts_match", F.col("source_count") == F.col("staged_count"))
 
 
 def check_row_counts(source: DataFrame, staged: DataFrame) -> dict:
