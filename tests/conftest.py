@@ -84,10 +84,35 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
-def assert_same(df, con, sql: str):
+def _numbers_as_float(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, list):
+        return [_numbers_as_float(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _numbers_as_float(x) for k, x in v.items()}
+    return v
+
+
+def _json_value(text):
+    import json
+
+    return None if text is None else json.dumps(_numbers_as_float(json.loads(text)), sort_keys=True)
+
+
+def assert_same(df, con, sql: str, json_cols: tuple[str, ...] = ()):
+    """Equal rows (any order); ``json_cols`` are compared by parsed JSON value."""
     names, expected = rows_of_duck(con, sql)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = rows_of_spark(df)
+    idx = [names.index(c) for c in json_cols]
+    if idx:
+        def canon(rows):
+            return [tuple(_json_value(v) if i in idx else v for i, v in enumerate(r)) for r in rows]
+
+        got, expected = canon(got), canon(expected)
     assert sorted(got, key=row_key) == sorted(expected, key=row_key)
 
 
