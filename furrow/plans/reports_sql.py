@@ -276,3 +276,76 @@ SELECT eventId, avroFilePath, data.id AS id, data.field IS NULL AS field_is_null
             ELSE data.field.feature END AS feature
 FROM season_events
 """
+
+
+def _flag(col: str) -> str:
+    return f"CASE lower(CAST({col} AS VARCHAR)) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+THREE_SOURCE_SQL = f"""
+WITH ids AS (SELECT id FROM legacy_accounts UNION SELECT id FROM current_accounts),
+j AS (
+  SELECT i.id, n.id IS NOT NULL AS has_n,
+         l.updated AS l_t, n.updated_timestamp AS n_t, p.updated_at AS p_t,
+         l.created AS l_created, l.user_email AS l_email, l.name AS l_name, l.phone AS l_phone, l.archived AS l_archived,
+         l.archived_at AS l_archived_at, l.role AS l_role,
+         n.created_timestamp AS n_created, n.user_email AS n_email, n.name AS n_name, n.phone AS n_phone, n.archived AS n_archived,
+         n.archived_at AS n_archived_at, n.role AS n_role, n.country_code AS n_cc, n.farms_mapped AS n_fm, n.marketing_consent AS n_mc,
+         p.created_at AS p_created, p.deleted_at AS p_deleted, p.role AS p_role, p.country_code AS p_cc,
+         p.farms_mapped AS p_fm, p.marketing_consent AS p_mc
+  FROM ids i LEFT JOIN legacy_accounts l ON l.id = i.id LEFT JOIN current_accounts n ON n.id = i.id
+       LEFT JOIN account_profiles p ON p.id = i.id
+), w AS (
+  SELECT *, (NOT has_n) OR (l_t IS NOT NULL AND (n_t IS NULL OR l_t > n_t)) AS lw, coalesce(p_t > n_t, false) AS pn,
+         n_t IS NULL OR coalesce(p_t > n_t, false) AS pn_l
+  FROM j
+)
+SELECT id,
+       CASE WHEN lw THEN 'legacy' ELSE 'current' END AS source,
+       CASE WHEN lw THEN l_created WHEN pn THEN p_created ELSE n_created END AS created,
+       CASE WHEN lw THEN l_t WHEN pn THEN p_t ELSE n_t END AS updated,
+       CASE WHEN lw THEN l_email ELSE n_email END AS user_email,
+       CASE WHEN lw THEN l_name ELSE n_name END AS name,
+       CASE WHEN lw THEN l_phone ELSE n_phone END AS phone,
+       CASE WHEN lw THEN l_archived WHEN pn THEN p_deleted IS NOT NULL ELSE n_archived END AS archived,
+       CASE WHEN lw THEN l_archived_at WHEN pn THEN p_deleted ELSE n_archived_at END AS archived_at,
+       CASE WHEN lw THEN (CASE WHEN (n_t IS NULL AND p_t IS NULL) OR coalesce(l_t > greatest(n_t, p_t), false) THEN l_role
+                               WHEN pn_l THEN p_role ELSE n_role END)
+            ELSE (CASE WHEN (l_t IS NULL AND p_t IS NULL) OR coalesce(n_t > greatest(l_t, p_t), false) THEN n_role
+                       WHEN l_t IS NULL OR coalesce(p_t > l_t, false) THEN p_role ELSE l_role END) END AS role,
+       CASE WHEN (lw AND pn_l) OR (NOT lw AND pn) THEN p_cc ELSE n_cc END AS country_code,
+       CASE WHEN (lw AND pn_l) OR (NOT lw AND pn) THEN {_flag('p_fm')} ELSE {_flag('n_fm')} END AS farms_mapped,
+       CASE WHEN (lw AND pn_l) OR (NOT lw AND pn) THEN {_flag('p_mc')} ELSE {_flag('n_mc')} END AS marketing_consent
+FROM w
+"""
+
+TRIAL_MAIN_SQL = """
+SELECT _id."$oid" AS Id,
+       CASE WHEN name IN ('@NULL@','NULL','null','Null','','NaN','NAN','nan','N/A','n/a','NA','na') THEN NULL ELSE name END AS name,
+       country."$oid" AS country,
+       coalesce(try_strptime(createdAt."$date", '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(createdAt."$date", '%Y-%m-%dT%H:%M:%SZ')) AS createdAt,
+       CASE WHEN status IN ('@NULL@','NULL','null','Null','','NaN','NAN','nan','N/A','n/a','NA','na') THEN NULL ELSE status END AS status,
+       CASE WHEN isPublic IN ('@NULL@','NULL','null','Null','','NaN','NAN','nan','N/A','n/a','NA','na') THEN NULL ELSE isPublic END AS isPublic,
+       CAST(to_json(tags) AS VARCHAR) AS tags,
+       substr(sha1(_id."$oid" || 'trial_farms'), 1, 24) AS farmId
+FROM trial_documents
+"""
+
+TRIAL_FIELDS_SQL = """
+SELECT substr(sha1(_id."$oid" || 'trial_fields' || CAST(pos - 1 AS VARCHAR)), 1, 24) AS Id, _id."$oid" AS parentId,
+       CAST(pos - 1 AS INTEGER) AS position,
+       CASE WHEN f.name IN ('@NULL@','NULL','null','Null','','NaN','NAN','nan','N/A','n/a','NA','na') THEN NULL ELSE f.name END AS name,
+       CASE WHEN f.crop IN ('@NULL@','NULL','null','Null','','NaN','NAN','nan','N/A','n/a','NA','na') THEN NULL ELSE f.crop END AS crop,
+       f.areaHa AS areaHa,
+       coalesce(try_strptime(f.sampledAt."$date", '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(f.sampledAt."$date", '%Y-%m-%dT%H:%M:%SZ')) AS sampledAt
+FROM (SELECT _id, pos, fields[pos] AS f FROM (SELECT _id, fields, unnest(generate_series(1, len(fields))) AS pos FROM trial_documents
+      WHERE fields IS NOT NULL AND len(fields) > 0) a) t
+"""
+
+TRIAL_LINKS_SQL = """
+SELECT DISTINCT trialId, kind, targetId FROM (
+  SELECT _id."$oid" AS trialId, 'demoSites' AS kind, unnest(demoSites)."$oid" AS targetId FROM trial_documents
+  UNION ALL
+  SELECT _id."$oid", 'results', unnest(results)."$oid" FROM trial_documents
+) t WHERE targetId IS NOT NULL
+"""

@@ -67,3 +67,21 @@ def test_more_match_reference_sql(spark, data_dir, name, module, func, const, fo
     root = f"{data_dir}/{folder}"
     query = getattr(importlib.import_module(module), func)
     assert_same(query(spark, root), duck(root), getattr(reports_sql, const))
+
+
+DOCS = [
+    ("reconcile_accounts_three_sources", "furrow.plans.reports", "reconcile_accounts_three_sources", "THREE_SOURCE_SQL", ()),
+    ("normalize_trial_documents", "furrow.plans.documents", "normalize_trial_documents", "TRIAL_MAIN_SQL", ("tags",)),
+    ("extract_trial_fields", "furrow.plans.documents", "extract_trial_fields", "TRIAL_FIELDS_SQL", ()),
+    ("extract_trial_links", "furrow.plans.documents", "extract_trial_links", "TRIAL_LINKS_SQL", ()),
+]
+
+
+@pytest.mark.parametrize("name,module,func,const,json_cols", DOCS, ids=[d[0] for d in DOCS])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_documents_and_accounts_match_reference_sql(spark, data_dir, name, module, func, const, json_cols, folder):
+    import importlib
+
+    root = f"{data_dir}/{folder}"
+    query = getattr(importlib.import_module(module), func)
+    assert_same(query(spark, root), duck(root), getattr(reports_sql, const), json_cols)
