@@ -110,3 +110,48 @@ def replace_many(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
             context.mkdir(parent, permission, True)
             made.add(key)
         context.rename(hfs.Path(src), d, options)
+
+
+ARROW_SCHEMES = ("", "file", "s3", "gs", "hdfs", "abfs")
+
+
+def arrow_filesystem(uri: str):
+    """A pyarrow file system and base path for ``uri`` (plain local paths included)."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
+
+def _scheme(uri: str) -> str:
+    return uri.split(":", 1)[0] if ":" in uri.split("/", 1)[0] else ""
+
+
+def move_on_executors(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Replacing moves of many files, run in parallel on the executors.
+
+    Falls back to driver-side Hadoop renames for schemes pyarrow cannot open.
+    """
+    if not moves:
+        return
+    if any(_scheme(d) not in ARROW_SCHEMES or _scheme(s) not in ARROW_SCHEMES for s, d in moves):
+        replace_many(spark, moves)
+        return
+    import pandas as pd
+
+    def move(batches):
+        for batch in batches:
+            for src, dst in zip(batch["src"], batch["dst"]):
+                filesystem, source = arrow_filesystem(src)
+                _, target = arrow_filesystem(dst)
+                parent = target.rsplit("/", 1)[0]
+                filesystem.create_dir(parent, recursive=True)
+                filesystem.move(source, target)
+            yield pd.DataFrame({"dst": batch["dst"]})
+
+    tasks = max(1, min(len(moves) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
+    plan = spark.createDataFrame(moves, "src string, dst string").repartition(tasks)
+    plan.mapInPandas(move, "dst string").write.format("noop").mode("overwrite").save()

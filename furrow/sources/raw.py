@@ -82,9 +82,11 @@ def write_raw_files(spark: SparkSession, events: DataFrame, root: str, staging:
     # An explicit task count keeps the writes parallel (one task per file value).
     tasks = max(spark.sparkContext.defaultParallelism * 2, 1)
     events.repartition(tasks, path_col).write.mode("overwrite").partitionBy(path_col).format(fmt).save(staging)
+    # One listing job over the staged files (file contents are never read).
+    staged_files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(staging).select("path")
     by_dir: dict[str, list[str]] = {}
     prefix = f"{path_col}="
-    for path, _ in fs.list_files(spark, staging, recursive=True):
+    for (path,) in staged_files.collect():
         parent, name = path.rsplit("/", 1)
         folder = parent.rsplit("/", 1)[-1]
         if folder.startswith(prefix) and not name.startswith((".", "_")):
@@ -96,7 +98,7 @@ def write_raw_files(spark: SparkSession, events: DataFrame, root: str, staging:
             raise RuntimeError(f"expected one staged file for {name}, found {len(files)}")
         moves.append((files[0], f"{root.rstrip('/')}/{name}"))
         written.append(name)
-    fs.replace_many(spark, moves)
+    fs.move_on_executors(spark, moves)
     fs.remove_staging(spark, staging)
     return written
 
