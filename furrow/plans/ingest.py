@@ -77,11 +77,13 @@ def run_ingest(
         counts.write.mode("append").parquet(paths.metrics)
         accepted = drop_blank_keys(classified, feed.key)
         append_lineage(spark, record_lineage(accepted, feed), paths.ledger)
-        batch = reduce_changes(accepted, feed)
-        summary = merge_into_table(
-            spark, batch, paths.table, feed.key, lambda stored, changes: upsert(stored, changes, feed.key), paths.staging
-        )
-        return summary
+        batch = reduce_changes(accepted, feed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return merge_into_table(
+                spark, batch, paths.table, feed.key, lambda stored, changes: upsert(stored, changes, feed.key), paths.staging
+            )
+        finally:
+            batch.unpersist()
     finally:
         classified.unpersist()
 
