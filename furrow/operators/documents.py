@@ -86,7 +86,8 @@ class ChildSpec:
     ``path`` is the struct or array column; ``table`` names the child table
     (and seeds its derived id); ``columns`` maps output names to member
     paths; ``clean`` lists members whose missing-value tokens become null;
-    ``json`` lists members written as JSON text.
+    ``json`` lists members written as JSON text with every key present (a
+    null member is written as null).
     """
 
     path: str
@@ -110,7 +111,7 @@ def _child_columns(item: Column, spec: ChildSpec) -> list[Column]:
         if path.endswith("." + DATE):
             col = iso_utc_time(col)
         if name in spec.json:
-            col = F.to_json(col)
+            col = F.to_json(col, {"ignoreNullFields": "false"})
         if name in spec.clean:
             col = nullify_tokens(col)
         out.append(col.alias(name))
