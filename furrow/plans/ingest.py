@@ -20,6 +20,7 @@ from ..operators.lineage import record_lineage
 from ..operators.merge import reduce_changes, upsert
 from ..operators.warehouse import operation_counts
 from ..sources.keyed_table import merge_into_table, read_keyed_table
+from ..session import ensure_utc
 from ..specs import FeedSpec, raw_schema
 
 
@@ -48,6 +49,7 @@ def read_raw(spark: SparkSession, paths: str | list[str], feed: FeedSpec, fmt: s
     ``fmt`` is the raw file format: Parquet for tables of landed events, or
     the Avro class name for a raw zone of Avro files (read at any depth).
     """
+    ensure_utc(spark)
     paths = [paths] if isinstance(paths, str) else paths
     reader = spark.read.format(fmt).schema(raw_schema(feed))
     if fmt != "parquet":
