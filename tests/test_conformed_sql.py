@@ -39,7 +39,10 @@ def test_matches_reference_sql(spark, sf, name, query, sql):
     assert_same(query(spark, sf), duck(sf), sql)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:4], ids=[c[0] for c in CASES[:4]])
+ODD = [c for c in CASES if c[0] != "ingest_field_feed"]
+
+
+@pytest.mark.parametrize("name,query,sql", ODD, ids=[c[0] for c in ODD])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, query, sql):
     root = f"{data_dir}/odd"
     assert_same(query(spark, root), duck(root), sql)
