@@ -85,7 +85,11 @@ def _clear_partitions(spark: SparkSession, path: str, df_schema, partition: str,
         f"CREATE TABLE {name} ({ddl}, `{partition}` string) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'"
     )
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        # Register only the partitions to clear; the rest of the table is never listed.
+        specs = " ".join(
+            f"PARTITION (`{partition}` = '{v}')" if v is not None else f"PARTITION (`{partition}` = NULL)" for v in values
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
         empty = spark.createDataFrame([], df_schema).drop(partition)
         view = f"{name}_rows"
         empty.createOrReplaceTempView(view)
