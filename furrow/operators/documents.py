@@ -95,6 +95,13 @@ class ChildSpec:
     columns: tuple[tuple[str, str], ...]
     clean: tuple[str, ...] = ()
     json: tuple[str, ...] = ()
+    children: tuple["ChildSpec", ...] = ()
+    id_column: str | None = None
+
+    @property
+    def parent_key(self) -> str:
+        """Column added to the parent for a struct child (``farm`` -> ``farmId``)."""
+        return self.id_column or f"{self.path.split('.')[-1]}Id"
 
 
 def _member(item: Column, path: str) -> Column:
@@ -157,3 +164,82 @@ def extract_links(docs: DataFrame, source_id: str, array: str, kind: str, member
 def attach_parent_keys(children: DataFrame, bridge: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Children with the ids of every parent listing them (left join: orphans get null)."""
     return children.join(bridge, on=child_key, how="left").select(child_key, parent_key)
+
+
+@dataclass(frozen=True)
+class CollectionSpec:
+    """How one collection becomes relational tables.
+
+    ``children`` are embedded structs or arrays lifted into tables (which may
+    have children of their own); ``links`` are (id array column, bridge kind)
+    pairs; ``clean`` lists text columns whose missing-value tokens become null.
+    The main table keeps the remaining columns: ``$oid`` / ``$date`` wrappers
+    unwrapped, other nested values as JSON text, and one id column per struct
+    child.
+    """
+
+    name: str
+    children: tuple[ChildSpec, ...] = ()
+    links: tuple[tuple[str, str], ...] = ()
+    clean: tuple[str, ...] = ()
+
+
+def _unwrap(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StructType) and [f.name for f in dtype.fields] == [OID]:
+        return F.col(f"`{name}`").getField(OID).alias(name)
+    if isinstance(dtype, T.StructType) and [f.name for f in dtype.fields] == [DATE]:
+        return iso_utc_time(F.col(f"`{name}`").getField(DATE)).alias(name)
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.to_json(F.col(f"`{name}`")).alias(name)
+    return F.col(f"`{name}`")
+
+
+def _lift(parent: DataFrame, child: ChildSpec, tables: dict[str, DataFrame], parent_id: str = "Id") -> None:
+    is_array = isinstance(_resolve_type(parent, child.path), T.ArrayType)
+    item = "_item"
+    if is_array:
+        exploded = parent.select(F.col(parent_id).alias("parentId"), F.posexplode(F.col(child.path)).alias("position", item))
+        rows = exploded.select(
+            child_id(F.col("parentId"), child.table, F.col("position")).alias("Id"),
+            "parentId",
+            F.col("position").cast("int").alias("position"),
+            *_child_columns(F.col(item), child),
+            F.col(item),
+        )
+    else:
+        rows = parent.select(
+            child_id(F.col(parent_id), child.table).alias("Id"),
+            F.col(parent_id).alias("parentId"),
+            *_child_columns(F.col(child.path), child),
+            F.col(child.path).alias(item),
+        )
+    tables[child.table] = rows.drop(item)
+    for grandchild in child.children:
+        _lift(rows, ChildSpec(**{**grandchild.__dict__, "path": f"{item}.{grandchild.path}"}), tables)
+
+
+def _resolve_type(df: DataFrame, path: str) -> T.DataType:
+    dtype: T.DataType = df.schema
+    for part in path.split("."):
+        dtype = dtype[part].dataType if isinstance(dtype, T.StructType) else dtype
+    return dtype
+
+
+def normalize_collection(docs: DataFrame, spec: CollectionSpec) -> dict[str, DataFrame]:
+    """All tables of one collection: the main table, child tables and bridge tables.
+
+    Tables are named ``spec.name`` (main), each child's ``table`` and
+    ``<spec.name>_<kind>`` for bridges; all come from one lazy plan over ``docs``.
+    """
+    with_id = promote_object_id(docs)
+    moved = {c.path for c in spec.children} | {a for a, _ in spec.links}
+    main = with_id.select(*[_unwrap(with_id, c) for c in with_id.columns if c not in moved])
+    struct_children = [c for c in spec.children if not isinstance(_resolve_type(with_id, c.path), T.ArrayType)]
+    main = main.select("*", *[child_id(F.col("Id"), c.table).alias(c.parent_key) for c in struct_children])
+    tables = {spec.name: nullify_sentinels(main, list(spec.clean))}
+    for child in spec.children:
+        _lift(with_id, child, tables)
+    for array, kind in spec.links:
+        tables[f"{spec.name}_{kind}"] = extract_links(with_id, "Id", array, kind)
+    return tables

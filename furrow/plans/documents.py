@@ -10,12 +10,14 @@ from ..functions.keys import child_id
 from ..functions.time import iso_utc_time
 from ..operators.documents import (
     ChildSpec,
+    CollectionSpec,
     attach_parent_keys as attach_parents,
     extract_child_array,
     extract_child_struct,
     extract_links,
     map_columns,
     nested_to_json as to_json_columns,
+    normalize_collection as normalize,
     normalize_digit_flags as digit_flags,
     nullify_sentinels as nullify,
     promote_object_id as promote,
@@ -39,6 +41,7 @@ TRIAL_FIELDS = ChildSpec(
 )
 TRIAL_LINKS = (("demoSites", "demoSites"), ("results", "results"))
 CLEANED_TEXT = ["status", "isPublic", "name"]
+TRIALS = CollectionSpec("trials", children=(TRIAL_FARM, TRIAL_FIELDS), links=TRIAL_LINKS, clean=tuple(CLEANED_TEXT))
 
 
 def trials(spark: SparkSession, root: str) -> DataFrame:
@@ -47,31 +50,12 @@ def trials(spark: SparkSession, root: str) -> DataFrame:
 
 def main_table(docs: DataFrame) -> DataFrame:
     """The flat trial table: wrappers unwrapped, tokens nulled, children linked by farmId."""
-    flat = promote(docs)
-    flat = flat.select(
-        "Id",
-        "name",
-        F.col("country").getField("$oid").alias("country"),
-        iso_utc_time(F.col("createdAt").getField("$date")).alias("createdAt"),
-        "status",
-        "isPublic",
-        F.to_json("tags").alias("tags"),
-        child_id(F.col("Id"), TRIAL_FARM.table).alias("farmId"),
-    )
-    return nullify(flat, CLEANED_TEXT)
+    return normalize_collection(docs)["trials"]
 
 
 def normalize_collection(docs: DataFrame) -> dict[str, DataFrame]:
     """All tables of the trial collection: main, farm and field children, bridges."""
-    with_id = promote(docs)
-    tables = {
-        "trials": main_table(docs),
-        "trial_farms": extract_child_struct(with_id, TRIAL_FARM),
-        "trial_fields": extract_child_array(with_id, TRIAL_FIELDS),
-    }
-    for array, kind in TRIAL_LINKS:
-        tables[f"trial_{kind}"] = extract_links(with_id, "Id", array, kind)
-    return tables
+    return normalize(docs, TRIALS)
 
 
 def normalize_trial_documents(spark: SparkSession, root: str) -> DataFrame:

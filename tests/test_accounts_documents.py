@@ -105,3 +105,34 @@ def test_archives_expand_once_and_skip_unsafe_members(spark):
     checked = sorted((r.mapFile, r.sourceFile_name or "", r.fileLocation, r.fileSize) for r in validate_attachments(maps, files).collect())
     assert checked == [("a.pdf", "", "", 0), ("a.pdf", "raw-map-uploads/C1/map/m1.zip", "map-extracted/C1/map/m1/a.pdf", 5), ("b.txt", "raw-map-uploads/C1/map/m1.zip", "", 0)]
     assert not safe_member("../x") and not safe_member("/x") and safe_member("dir/x")
+
+
+def test_collection_children_of_children(spark):
+    from furrow.operators.documents import ChildSpec, CollectionSpec, normalize_collection
+
+    # Made-up documents for the test.
+    docs = spark.createDataFrame(
+        [
+            ({"$oid": "d1"}, "one", {"$date": "2024-01-01T00:00:00Z"}, [{"name": "a", "samples": [{"v": 1.0}, {"v": 2.0}]}, {"name": "b", "samples": None}], [{"$oid": "r1"}], ["x"]),
+            ({"$oid": "d2"}, "NULL", None, None, [], None),
+        ],
+        "_id struct<`$oid`:string>, name string, createdAt struct<`$date`:string>, "
+        "fields array<struct<name:string, samples:array<struct<v:double>>>>, results array<struct<`$oid`:string>>, tags array<string>",
+    )
+    spec = CollectionSpec(
+        "docs",
+        children=(ChildSpec("fields", "doc_fields", (("name", "name"),), children=(ChildSpec("samples", "field_samples", (("v", "v"),)),)),),
+        links=(("results", "results"),),
+        clean=("name",),
+    )
+    tables = normalize_collection(docs, spec)
+    assert set(tables) == {"docs", "doc_fields", "field_samples", "docs_results"}
+    main = {r.Id: r for r in tables["docs"].collect()}
+    assert main["d2"].name is None and main["d1"].tags == '["x"]' and main["d1"].createdAt is not None
+    fields = {r.name: r for r in tables["doc_fields"].collect()}
+    assert set(fields) == {"a", "b"} and fields["a"].parentId == "d1" and fields["b"].position == 1
+    samples = tables["field_samples"].collect()
+    assert sorted(s.v for s in samples) == [1.0, 2.0]
+    assert {s.parentId for s in samples} == {fields["a"].Id}
+    assert len({s.Id for s in samples}) == 2
+    assert [(r.trialId, r.targetId) for r in tables["docs_results"].collect()] == [("d1", "r1")]
