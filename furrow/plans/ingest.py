@@ -107,4 +107,9 @@ def raw_feed_rows(raw: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def read_conformed(spark: SparkSession, paths: IngestPaths, feed: FeedSpec) -> DataFrame:
+    """The conformed table; empty (with the feed's layout) before the first non-empty batch."""
+    from ..sources import fs
+
+    if not fs.exists(spark, paths.table):
+        return conformed_state(spark.createDataFrame([], raw_schema(feed)), feed)
     return read_keyed_table(spark, paths.table, feed.output_columns)

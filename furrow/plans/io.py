@@ -64,4 +64,4 @@ def publish_outbox(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = f"{folder}/topic", f"{folder}/checkpoint"
     publish(spark, outbox, "erasure-responses", sink, checkpoint)
     publish(spark, outbox, "erasure-responses", sink, checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema("topic string, value string").parquet(sink)
