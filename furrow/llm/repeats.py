@@ -9,8 +9,8 @@ are equal as a whole.
 What is left are the edges of copied passages. One sample of each different run is cut out and goes,
 with all others under its hash, to one task. There a suffix array over the starts of these runs is sorted and its
 common-prefix intervals are scanned with a stack. An interval whose members have different bytes to their left is a maximal
-repeat, and all its occurrences are removed. Hashes with very many different runs take another exact way: each of
-their strings is counted by its own hash, spread over all tasks.
+repeat, and all its occurrences are removed. Hashes with many different runs take another exact way: each of
+their strings is counted by its own hash, within the task or, for the largest, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -30,10 +30,12 @@ from furrow.llm.frames import fresh_names, materialize
 LENGTH = 200
 CORE = 50
 #: Longest run of neighbouring strings in one row.
-RUN = 256
-#: Different runs under one hash that a single task compares.
-CROWD = 500
-CHUNK_BYTES = 1 << 18
+RUN = 152
+#: Different runs under one hash up to which a suffix array compares them; its memory follows the number of strings times their length.
+FEW = 400
+#: Different runs under one hash up to which a single task counts their strings.
+CROWD = 50_000
+CHUNK_BYTES = 1 << 16
 
 SPANS = "node long, at int, size int"
 
@@ -131,16 +133,37 @@ def maximal_repeats(texts: Texts, length: int = LENGTH) -> Iterator[tuple[int, n
             stack.append([here, first])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counted_repeats(column: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and size of each run of neighbouring strings that occur more than once, told by hash."""
+    hashes, which, at = [], [], []
+    for low in range(0, len(column), 1000):
+        texts = texts_of(column.slice(low, 1000))
+        ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
+        places = np.flatnonzero(ends - np.arange(len(ends)) >= length)
+        own = np.searchsorted(texts.offsets, places, side="right") - 1
+        hashes.append(texts.span_hashes(places, places + length, seed=2))
+        which.append((own + low).astype(np.int32))
+        at.append((places - texts.offsets[own]).astype(np.int32))
+    _, kind, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    again = times[kind] > 1
+    row, place = np.concatenate(which)[again], np.concatenate(at)[again]
+    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
+    return row[first], place[first], np.diff(first, append=len(row)) + length - 1
+
+
+def _compare(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
     """Repeats among runs that come sorted by hash; a hash is never divided."""
     held: list[pa.RecordBatch] = []
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
         found: list[np.ndarray] = []
-        if len(rows):
+        node, at = rows["node"].to_numpy(), rows["at"].to_numpy()
+        if len(rows) > few:
+            which, places, size = counted_repeats(rows["bytes"].chunk(0))
+            found.append(np.stack([node[which], at[which] + places, size]))
+        elif len(rows):
             texts = texts_of(rows["bytes"].chunk(0))
-            node, at = rows["node"].to_numpy(), rows["at"].to_numpy()
             for size, places in maximal_repeats(texts):
                 which = np.searchsorted(texts.offsets, places, side="right") - 1
                 found.append(np.stack([node[which], at[which] + places - texts.offsets[which], np.full(len(places), size)]))
@@ -148,7 +171,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({"node": node, "at": at.astype(np.int32), "size": size.astype(np.int32)})
 
     for whole in batches:
-        for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+        for batch in (whole.slice(i, 100) for i in range(0, whole.num_rows, 100)):
             held.append(batch)
             if sum(b.column("bytes").nbytes for b in held) >= CHUNK_BYTES:
                 rows = pa.Table.from_batches(held)
@@ -190,7 +213,7 @@ def _remove(batches: Iterator[pa.RecordBatch], text: str, spans: str, names: tup
         yield pa.RecordBatch.from_pydict(columns | {n: pa.array(c, t) for n, c, t in zip(names, list(zip(*rows)) or [()] * 5, kinds)})
 
 
-def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def find_repeats(docs: DataFrame, few: int = FEW, crowd: int = CROWD) -> DataFrame:
     """Spans (``node``, ``at``, ``size``) of repeated strings for documents given as ``node`` and ``text``; equal texts share a node."""
     filed = docs.filter(F.octet_length("text") >= LENGTH).mapInArrow(_file, "hash long, whole long, node long, at int, n int, again boolean")
     counted = filed.groupBy("hash").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("times"), F.count("*").alias("rows"), F.min("whole").alias("least"), F.max("whole").alias("most"))
@@ -205,7 +228,7 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     samples = docs.join(wanted, "node").mapInArrow(_cut_out, "hash long, whole long, node long, at int, crowded boolean, bytes binary").dropDuplicates(["hash", "whole"])
     samples = materialize(samples, "run-samples")
 
-    compared = samples.filter("not crowded").repartition("hash").sortWithinPartitions("hash").mapInArrow(_compare, SPANS)
+    compared = samples.filter("not crowded").repartition("hash").sortWithinPartitions("hash").mapInArrow(partial(_compare, few=few), SPANS)
     strings = samples.filter("crowded").mapInArrow(_each_string, "string long, node long, at int")
     again = strings.groupBy("string").agg(F.count("*").alias("times")).filter("times > 1").select("string")
     alone = strings.join(again, "string").select("node", "at", F.lit(LENGTH).alias("size"))
@@ -213,7 +236,7 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     return shared.filter("equal").select("node", "at", size).union(copied).union(compared).union(alone)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", few: int = FEW, crowd: int = CROWD) -> DataFrame:
     """The columns of ``docs`` but the text, and those below (renamed with an underscore if taken).
 
     Each byte goes that is covered by a string of ``LENGTH`` bytes which also starts anywhere else, in the same document or another;
@@ -223,7 +246,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
     """
     node, of, spans, *names = fresh_names(docs, "node", "of_node", "spans", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
     named = docs.withColumn(node, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    found = find_repeats(named.select(F.col(node).alias("node"), F.col(text).alias("text")), crowd)
+    found = find_repeats(named.select(F.col(node).alias("node"), F.col(text).alias("text")), few, crowd)
     grouped = found.groupBy("node", "at").agg(F.max("size").alias("size")).groupBy("node").agg(F.collect_list(F.struct("at", "size")).alias("spans"))
     joined = named.join(grouped.select(F.col("node").alias(of), F.col("spans").alias(spans)), F.col(node) == F.col(of), "left").drop(node, of)
     zero = F.lit(0).cast("long")

@@ -29,10 +29,10 @@ def texts(odd_texts):
     return out + ["a" * 199, "b" * 200, "c" * 201, "ab" * 130, own + "é" + own, "\0" * 300, "x" + "\0" * 250 + "y", "é" * 150]
 
 
-@pytest.mark.parametrize("crowd", [500, 1])
-def test_removal_equals_brute_force(spark, texts, crowd):
+@pytest.mark.parametrize(("few", "crowd"), [(300, 1000), (1, 1000), (1, 1)])
+def test_removal_equals_brute_force(spark, texts, few, crowd):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, Kept int").repartition(4)
-    rows = repeats.remove_repeats(docs, crowd=crowd).collect()
+    rows = repeats.remove_repeats(docs, few=few, crowd=crowd).collect()
     data = [(t or "").encode() for t in texts]
     marks = plain.repeated_bytes(data, 200)
     assert len(rows) == len(texts) and any(any(m) and not all(m) for m in marks)
