@@ -5,7 +5,8 @@ of at least 0.8. Texts that agree on a whole band of MinHash values are
 candidates; candidates are verified on their full sets.
 
 A group of thousands of near copies must not turn into millions of pairs. So equal texts
-count as one, and each text is first compared with one leader per band bucket only. Then
+count as one, and each text is first compared with a few leaders of its band buckets only. A leader is the text that shares the
+most buckets with others, as the original of many edited copies does. Then
 every pair of a bucket whose texts are still in different classes is compared as well.
 The classes are thus the same as if all candidate pairs had been compared.
 """
@@ -30,6 +31,9 @@ RECALL = 0.997
 #: One-bit sketches of pairs at the threshold differ in 12 of 120 places on average; 32 is six deviations above.
 FAR = 32
 
+#: Leaders that a text is compared with at first.
+LEADERS = 2
+
 _WORD_BYTES = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 
 
@@ -100,27 +104,40 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and the least node of its component as ``label``, for undirected links ``a`` to ``b``.
+    """``node`` and one ``label`` for each component of undirected links ``a`` to ``b``.
 
-    Each round takes the least label among neighbours and then the label of that label, so long chains close in few rounds.
+    Each round joins every node to its least neighbour and keeps only the links between what remains. As
+    nodes are hashes, their order is random and the graph shrinks by a constant factor each round.
     """
-    both = materialize(links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a")).distinct(), "links")
-    labels = materialize(both.groupBy("node").agg(F.min("other").alias("o")).select("node", F.least("node", "o").alias("label")), "labels")
-    while True:
-        near = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("next"))
-        jumped = lower.join(labels.select(F.col("node").alias("next"), F.col("label").alias("far")), "next").select("node", "old", F.least("next", "far").alias("label"))
-        jumped = materialize(jumped, "labels")
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("old") != F.col("label")).isEmpty():
-            return labels
+    left, steps = materialize(links.select("a", "b").distinct(), "links"), []
+    while not steps or not left.isEmpty():
+        both = left.select(F.col("a").alias("node"), F.col("b").alias("other")).union(left.select("b", "a"))
+        up = materialize(both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("label")), "labels")
+        steps.append(up)
+        end = lambda c: up.select(F.col("node").alias(c), F.col("label").alias(f"{c}_up"))
+        joined = left.join(end("a"), "a").join(end("b"), "b").filter("a_up <> b_up")
+        left = materialize(joined.select(F.least("a_up", "b_up").alias("a"), F.greatest("a_up", "b_up").alias("b")).distinct(), "links")
+    labels = steps[0]
+    for up in steps[1:]:
+        labels = labels.join(up.select(F.col("node").alias("label"), F.col("label").alias("next")), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+    return materialize(labels, "labels")
+
+
+def _joined(labels: DataFrame, more: DataFrame) -> DataFrame:
+    """Labels after further links; only the links between different components are followed."""
+    ends = more.select(F.col("a").alias("node")).union(more.select("b")).distinct()
+    labels = materialize(labels.union(ends.join(labels, "node", "left_anti").select("node", F.col("node").alias("label"))), "labels")
+    end = lambda c: labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_up"))
+    between = more.join(end("a"), "a").join(end("b"), "b").select(F.col("a_up").alias("a"), F.col("b_up").alias("b"))
+    merged = components(between).select(F.col("node").alias("label"), F.col("label").alias("next"))
+    return materialize(labels.join(merged, "label", "left").select("node", F.coalesce("next", "label").alias("label")), "labels")
 
 
 def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The columns of ``docs`` but the text, and those below (renamed with an underscore if taken).
 
     ``class_id`` is the least ``key`` in the document's class of copies and near copies, ``class_size`` its documents, and
-    ``n_links`` the equal documents plus the different texts verified as near copies of this one. ``first_copy`` marks one document
+    ``n_links`` the equal documents plus the different texts that this one was compared with and found to be near. ``first_copy`` marks one document
     per class. A text without words, null included, is in a class of its own. An empty table stays empty.
     """
     class_id, class_size, n_links, first_copy, node, buckets, s1, s2, row = fresh_names(docs, "class_id", "class_size", "n_links", "first_copy", "node", "buckets", "s1", "s2", "row_number")
@@ -134,8 +151,11 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     one_each = signed.filter(F.col(buckets).isNotNull()).select(F.col(node).alias("node"), F.col(s1).alias("s1"), F.col(s2).alias("s2"), F.col(buckets).alias("buckets")).dropDuplicates(["node"])
     banded = one_each.select("node", "s1", "s2", F.explode("buckets").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min(F.struct("node", "s1", "s2")).alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    shared = materialize(banded.join(leaders, "bucket"), "shared-buckets")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = materialize(banded.join(sizes, "bucket"), "shared-buckets")
+    central = shared.groupBy("node").agg((-F.sum("n")).alias("rank"))
+    ranked = shared.drop("n").join(central, "node")
+    shared = materialize(ranked.join(ranked.groupBy("bucket").agg(F.min(F.struct("rank", "node", "s1", "s2")).alias("leader")), "bucket"), "led-buckets")
     texts = named.select(F.col(node).alias("node"), F.col(text).alias("text")).join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     texts = materialize(texts, "candidate-texts")
 
@@ -147,18 +167,21 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         return F.bit_count(F.col(x1).bitwiseXOR(F.col(y1))) + F.bit_count(F.col(x2).bitwiseXOR(F.col(y2))) <= FAR
 
     star = shared.filter((F.col("node") != F.col("leader.node")) & close("s1", "s2", "leader.s1", "leader.s2"))
-    links = verified(star.select(F.col("leader.node").alias("a"), F.col("node").alias("b")))
+    nearest = star.groupBy("node").agg(F.slice(F.array_sort(F.collect_set(F.struct("leader.rank", "leader.node"))), 1, LEADERS).alias("leaders"))
+    links = verified(nearest.select(F.explode("leaders.node").alias("a"), F.col("node").alias("b")))
     labels = components(links)
 
-    marked = shared.join(labels, "node", "left").select("bucket", "node", "s1", "s2", F.coalesce("label", "node").alias("label"))
-    mixed = marked.groupBy("bucket").agg(F.min("label").alias("main"), F.max("label").alias("most")).filter("main <> most").select("bucket", "main")
+    marked = shared.join(labels, "node", "left").select("bucket", "node", "s1", "s2", "rank", F.coalesce("label", "node").alias("label"))
+    mixed = marked.groupBy("bucket").agg(
+        F.min(F.struct("rank", "node", "label"))["label"].alias("main"), F.min("label").alias("least"), F.max("label").alias("most"),
+    ).filter("least <> most").select("bucket", "main")
     apart = materialize(marked.join(mixed, "bucket"), "mixed-buckets")
     other = apart.filter("label <> main").select("bucket", F.col("node").alias("a"), F.col("s1").alias("a1"), F.col("s2").alias("a2"), F.col("label").alias("la"))
     across = other.join(apart, "bucket").filter((F.col("la") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("node"))) & close("a1", "a2", "s1", "s2"))
     more = verified(across.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
     if not more.isEmpty():
         links = links.union(more).distinct()
-        labels = components(links)
+        labels = _joined(labels, more)
 
     partners = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("partners"))
     copies = signed.groupBy(F.col(node).alias("node")).agg(F.count("*").alias("copies"), F.min(key).alias("least_key"), F.min(row).alias("least_row"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import fresh_names
+from furrow.llm.frames import fresh_names, materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -23,11 +23,15 @@ UPPER = {"symbol_rate": (0.01, 0.05), "dup_line_rate": (0.05, 0.3), "repeat_rate
 
 
 def window_hashes(words: Column) -> Column:
-    """Hashes of all windows of eight words with their positions, sorted, so repeats stand side by side."""
-    return F.array_sort(F.transform(
-        F.sequence(F.lit(1), F.size(words) - WINDOW + 1),
-        lambda i: F.struct(F.xxhash64(F.slice(words, i, F.lit(WINDOW))).alias("h"), i.alias("i")),
-    ))
+    """Hash of each window of eight words: hashes of words are joined to those of two, four and eight."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    for step in (1, 2, 4):
+        hashes = _pairs(hashes, step)
+    return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))
+
+
+def _pairs(hashes: Column, step: int) -> Column:
+    return F.zip_with(hashes, F.slice(hashes, F.lit(1 + step), F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
 
 def repeated_starts(ordered: Column) -> Column:
@@ -47,13 +51,14 @@ def _covered(starts: Column) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct ``measures`` (renamed if taken) with exact counts of each whole text."""
-    name, words, lines, ordered, starts = fresh_names(docs, "measures", "words", "lines", "windows", "starts")
+    name, words, lines, windows, ordered, starts = fresh_names(docs, "measures", "words", "lines", "windows", "ordered", "starts")
     body = F.coalesce(F.col(text), F.lit(""))
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
     sized = (
         docs.withColumn(words, F.filter(F.split(body, SPACES), lambda w: w != ""))
         .withColumn(lines, F.filter(F.split(body, "\n"), has_word))
-        .withColumn(ordered, F.when(F.size(words) > WINDOW, window_hashes(F.col(words))))
+        .withColumn(windows, window_hashes(F.col(words)))
+        .withColumn(ordered, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
         .withColumn(starts, F.coalesce(repeated_starts(F.col(ordered)), F.array().cast("array<int>")))
     )
     count = lambda c: c.cast("long")
@@ -65,14 +70,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         count(_covered(F.col(starts))).alias("n_repeat_words"),
         count(F.size(lines)).alias("n_lines"),
         count(F.regexp_count(body, F.lit(r"\p{Lu}"))).alias("n_upper"),
-    )).drop(words, lines, ordered, starts)
+    )).drop(words, lines, windows, ordered, starts)
 
 
 def judge(
     docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source"), steps: float = 8.0,
-    min_words: int = 20, max_repeat_percent: int = 30,
+    min_words: int = 20, max_repeat_percent: int = 30, keep_text: bool = True,
 ) -> DataFrame:
-    """Every column of ``docs`` plus ``measures``, ``base_failed`` and ``kept`` (renamed with an underscore if taken).
+    """Every column of ``docs`` (without the text, if ``keep_text`` is false) plus ``measures``, ``base_failed`` and ``kept`` (renamed with an underscore if taken).
 
     ``base_failed`` holds the fixed rule: under ``min_words`` words, or too many
     repeated ones. ``kept`` also asks that no measure lies more than ``steps``
@@ -83,6 +88,7 @@ def judge(
     """
     measures, base_failed, kept, limits = fresh_names(docs, "measures", "base_failed", "kept", "limits")
     measured = measure(docs, text)
+    measured = materialize(measured if keep_text else measured.drop(text), "measured-documents")
     m = lambda c: F.col(f"`{measures}`.{c}")
     rate = lambda a, b: F.coalesce(F.try_divide(m(a), m(b)), F.lit(0.0))
     rates = {

@@ -36,7 +36,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact text measures of every document and whether it passes the fixed and the adaptive rules."""
-    judged = quality.judge(_documents(spark, folder, "doc_id", "text", "lang", "source"))
+    judged = quality.judge(_documents(spark, folder, "doc_id", "text", "lang", "source"), keep_text=False)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[F.col(f"measures.{c}").alias(c) for c in counts], "base_failed", "kept")
 
