@@ -109,15 +109,9 @@ def merge_if_newer(target: DataFrame, staged: DataFrame, key: str, ts: str, tieb
     """Insert new keys and replace a row only when the staged one is strictly newer.
 
     The target keeps ties, and a null time is older than any time (two nulls
-    keep the target). Duplicate staged keys are reduced to their latest row
-    first. Two anti joins keep whole rows; when the staged side is small, AQE
-    turns both joins into broadcasts at run time after measuring it.
+    keep the target). Of several staged rows with one key the latest counts.
+    ``target`` holds one row per key. One aggregation does it all.
     """
-    order = [F.col(ts)] + ([F.col(tiebreak)] if tiebreak else [])
-    staged = latest_per_key(staged, key, order)
-    t, s = target.alias("t"), staged.alias("s")
-    # Staged rows that do not lose to (or tie with) the stored row.
-    beaten = (F.col(f"t.{ts}") >= F.col(f"s.{ts}")) | F.col(f"s.{ts}").isNull()
-    winners = s.join(t, (F.col(f"s.{key}") == F.col(f"t.{key}")) & beaten, "left_anti")
-    kept = target.join(winners.select(key), on=key, how="left_anti")
-    return kept.unionByName(winners.select(*target.columns))
+    both = target.withColumn(RANK, F.lit(1)).unionByName(staged.select(*target.columns).withColumn(RANK, F.lit(0)))
+    order = [F.col(ts), F.col(RANK)] + ([F.col(tiebreak)] if tiebreak else [])
+    return latest_per_key(both, key, order).drop(RANK)

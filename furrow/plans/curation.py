@@ -96,8 +96,10 @@ def load_to_warehouse(
     folder: str,
     run_id: str,
     load_time,
+    merge=merge_newer,
+    audit_folder: str | None = None,
 ) -> dict:
-    """Stage, check counts, merge newer-wins (target keeps ties), publish, audit.
+    """Stage, check counts, merge (newer wins and the target keeps ties, unless ``merge`` says otherwise), publish, audit.
 
     The merged table is written as a complete new version and the catalog is
     pointed at it in one step, so the merge is atomic per table.
@@ -107,12 +109,13 @@ def load_to_warehouse(
     staged = spark.read.parquet(staged_path)
     counts = require_equal_counts(source, staged)
     target = spark.table(target_table)
-    merged = merge_newer(target, staged.select(*target.columns), key, order)
+    merged = merge(target, staged.select(*target.columns), key, order)
     warehouse.publish_table(spark, merged, target_table, f"{folder}/tables/{target_table.replace('.', '_')}")
     target_count = spark.table(target_table).count()
     audit = audit_row(spark, target_table.split(".")[-1], counts["staged_count"], target_count, load_time, run_id)
-    warehouse.append_rows(audit, f"{folder}/audit")
-    return {"source_count": counts["source_count"], "target_count": target_count, "audit": f"{folder}/audit"}
+    audit_folder = audit_folder or f"{folder}/audit"
+    warehouse.append_rows(audit, audit_folder)
+    return {"source_count": counts["source_count"], "target_count": target_count, "audit": audit_folder}
 
 
 def _load_fields(spark: SparkSession, root: str) -> tuple[str, dict]:

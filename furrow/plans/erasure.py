@@ -264,10 +264,12 @@ def write_responses(advanced: DataFrame, outbox: str) -> DataFrame:
 def responses_into(spark: SparkSession, root: str, folder: str, now: dt.datetime = NOW, buffer_days: int = BUFFER_DAYS) -> tuple[DataFrame, str]:
     """Run the flow up to the responses, writing them to ``folder/outbox``."""
     v = verdicts(spark, root, now, folder)
-    advanced = erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days)
-    advanced.write.mode("overwrite").parquet(f"{folder}/requests/advanced")
+    advanced = erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days).persist()
     outbox = f"{folder}/outbox"
-    return write_responses(spark.read.parquet(f"{folder}/requests/advanced"), outbox), outbox
+    write_responses(advanced, outbox)  # before the status: a failed write is repeated by the next run
+    advanced.write.mode("overwrite").parquet(f"{folder}/requests/advanced")
+    advanced.unpersist()
+    return erasure.responses(spark.read.parquet(f"{folder}/requests/advanced")).drop("body"), outbox
 
 
 def erasure_responses(spark: SparkSession, root: str, now: dt.datetime = NOW, buffer_days: int = BUFFER_DAYS) -> DataFrame:

@@ -28,14 +28,12 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def for_partitioned_write(df: DataFrame, partition: str = PARTITION) -> DataFrame:
-    """Spread rows over the session's shuffle tasks by partition value before a write.
+    """Bring the rows of a partition value together before a write.
 
-    A keyed table holds one row per key, so its rows spread evenly over event
-    days: hashing by day gives balanced writer tasks and one file per day per
-    task, with ``MAX_RECORDS_PER_FILE`` bounding file size.
+    Adaptive execution splits a day that is too large for one task and joins
+    small ones; ``MAX_RECORDS_PER_FILE`` bounds the file size.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, F.col(partition))
+    return df.hint("rebalance", F.col(partition))
 
 
 def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None, partition: str = PARTITION) -> DataFrame:

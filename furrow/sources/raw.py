@@ -8,7 +8,8 @@ came from through the ``_metadata.file_path`` column, relative to the raw root.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def relative_path(path_col, root: str):
     root = root.rstrip("/")
     bare = root.split(":", 1)[1] if root.startswith("file:") else root
     local = F.regexp_replace(path_col, r"^file:", "")
-    return F.when(local.startswith(bare + "/"), F.substring(local, len(bare) + 2, 1 << 20)).otherwise(path_col)
+    return F.when(local.startswith(bare + "/"), F.substr(local, F.lit(len(bare) + 2))).otherwise(path_col)
 
 
 def scan_raw_events(spark: SparkSession, root: str, schema: T.StructType, fmt: str = AVRO, source_col: str = "source_file") -> DataFrame:
@@ -52,7 +53,8 @@ def land_raw_events(records: DataFrame, root: str, fmt: str = AVRO, max_records:
         F.date_format("timestamp", "dd").alias("day"),
     )
     (
-        landed.repartition("year", "month", "day")
+        # Adaptive execution splits a day that is too large for one task.
+        landed.hint("rebalance", F.col("year"), F.col("month"), F.col("day"))
         .write.mode("append")
         .option("maxRecordsPerFile", max_records)
         .partitionBy("year", "month", "day")
@@ -103,6 +105,28 @@ def write_raw_files(spark: SparkSession, events: DataFrame, root: str, staging:
     return written
 
 
+def merged_schema(schemas: Iterable[T.DataType]) -> T.DataType:
+    """One schema with every field of all ``schemas``; a field with two types stops the job."""
+    schemas = list(schemas)
+    if all(isinstance(s, T.StructType) for s in schemas):
+        fields: dict[str, list[T.DataType]] = {}
+        for s in schemas:
+            for f in s:
+                fields.setdefault(f.name, []).append(f.dataType)
+        return T.StructType([T.StructField(n, merged_schema(kinds)) for n, kinds in fields.items()])
+    if all(isinstance(s, T.ArrayType) for s in schemas):
+        return T.ArrayType(merged_schema(s.elementType for s in schemas))
+    if any(s != schemas[0] for s in schemas):
+        raise ValueError(f"raw files disagree on a field's type: {sorted({s.simpleString() for s in schemas})}")
+    return schemas[0]
+
+
+def schema_of_files(spark: SparkSession, paths: Sequence[str], fmt: str) -> T.StructType:
+    """Every field that any of the files has. Avro readers otherwise take the fields of one file for all."""
+    with ThreadPool(8) as pool:
+        return merged_schema({s.json(): s for s in pool.imap_unordered(lambda p: spark.read.format(fmt).load(p).schema, paths)}.values())
+
+
 def rewrite_raw_files(
     spark: SparkSession,
     root: str,
@@ -115,20 +139,20 @@ def rewrite_raw_files(
 
     ``rewrite(rows)`` gets the listed files' rows with ``source_file`` and a
     boolean ``_erase`` (the row's entity is listed for its file) and returns
-    them rewritten. File names and per-file row counts are kept; the job
+    them rewritten. Fields that only some files have are kept. File names and per-file row counts are kept; the job
     fails, leaving originals in place, if a count would change.
     """
     names = [r[0] for r in targets.select("raw_file").distinct().collect()]
     if not names:
         return []
     paths = [f"{root.rstrip('/')}/{n}" for n in names]
-    rows = spark.read.format(fmt).load(paths).withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
+    rows = spark.read.format(fmt).schema(schema_of_files(spark, paths, fmt)).load(paths).withColumn("source_file", relative_path(F.col("_metadata.file_path"), root))
     listed = targets.select(F.col("raw_file").alias("source_file"), F.col("entity_id").alias("_entity")).distinct().withColumn("_erase", F.lit(True))
     tagged = rewrite(rows, listed)
     before = rows.groupBy("source_file").count().withColumnRenamed("count", "n")
     staged = f"{staging}/rewrite"
     snapshot = f"{staging}/rewritten"
-    tagged.write.mode("overwrite").format(fmt).partitionBy("source_file").save(snapshot)
+    tagged.write.mode("errorifexists").format(fmt).partitionBy("source_file").save(snapshot)
     after = spark.read.format(fmt).load(snapshot).groupBy("source_file").count().withColumnRenamed("count", "m")
     mismatch = before.join(after, "source_file", "full_outer").filter(F.coalesce(F.col("n"), F.lit(-1)) != F.coalesce(F.col("m"), F.lit(-1)))
     if not mismatch.isEmpty():
@@ -144,10 +168,9 @@ def export_events_json(events: DataFrame, out: str, source_col: str = "avroFileP
     Returns (source_file, json) and writes the lines under one folder per
     source file.
     """
-    record_cols = [c for c in events.columns if c != source_col]
     lines = events.select(
         F.col(source_col).alias("source_file"),
-        F.to_json(F.struct(*[F.col(c) for c in record_cols]), {"ignoreNullFields": "false"}).alias("json"),
+        F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"}).alias("json"),
     )
     lines.repartition("source_file").write.mode("overwrite").partitionBy("source_file").text(out)
     return lines

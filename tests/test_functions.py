@@ -104,3 +104,24 @@ def test_derived_ids(spark):
     assert row.ck == "a-NULL-x"
     h = hashlib.sha256(b"p1|").hexdigest()
     assert row.u == f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"
+
+
+def test_rewriting_raw_files_keeps_fields_of_every_file(spark, tmp_path):
+    """Made-up files of one topic, one of which has a field that the other lacks."""
+    from furrow.sources.raw import rewrite_raw_files
+
+    root, targets = f"{tmp_path}/raw", [("e1", "t/a.avro"), ("e2", "t/b.avro")]
+    from furrow.sources.raw import AVRO, write_raw_files
+
+    one = spark.createDataFrame([("e1", "x", "t/a.avro"), ("e3", "z", "t/a.avro")], "id string, name string, avroFilePath string")
+    two = spark.createDataFrame([("e2", "y", 5, "t/b.avro")], "id string, name string, extra int, avroFilePath string")
+    write_raw_files(spark, one, root, f"{tmp_path}/s1")
+    write_raw_files(spark, two, root, f"{tmp_path}/s2")
+
+    def mask(rows, listed):
+        found = rows.join(listed, (rows["source_file"] == listed["source_file"]) & (rows["id"] == listed["_entity"]), "left").drop(listed["source_file"])
+        return found.withColumn("name", F.when(F.col("_erase"), "*****").otherwise(F.col("name"))).drop("_entity", "_erase")
+
+    rewrite_raw_files(spark, root, spark.createDataFrame(targets, "entity_id string, raw_file string"), mask, f"{tmp_path}/s3")
+    after = spark.read.format(AVRO).schema("id string, name string, extra int").option("recursiveFileLookup", "true").load(root)
+    assert sorted(map(tuple, after.collect()), key=str) == [("e1", "*****", None), ("e2", "*****", 5), ("e3", "z", None)]
