@@ -7,14 +7,17 @@ candidates; candidates are verified on their full sets.
 A group of thousands of near copies must not turn into millions of pairs. So equal texts
 count as one, and each text is first compared with a few leaders of its band buckets only. A leader is the text that shares the
 most buckets with others, as the original of many edited copies does. Then
-every pair of a bucket whose texts are still in different classes is compared as well.
+every pair of a bucket whose texts are still in different classes is compared as well,
+unless parity bits of their n-gram sets prove that the sets differ too much.
 The classes are thus the same as if all candidate pairs had been compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from math import ceil, sqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ WORDS = 5
 SIMILARITY = 0.8
 HASHES = 120
 RECALL = 0.997
-#: One-bit sketches of pairs at the threshold differ in 12 of 120 places on average; 32 is six deviations above.
-FAR = 32
+#: 64-bit words of parity bits per text. Each n-gram flips one bit, so two texts differ in at most as many bits as n-grams.
+PARITY_WORDS = 16
 
 #: Leaders that a text is compared with at first.
 LEADERS = 2
@@ -46,6 +49,12 @@ def bands_for(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
     return hashes, 1
 
 
+def sketch_bound(similarity: float) -> int:
+    """Places in which one-bit sketches of a pair at ``similarity`` may differ: six deviations above the mean."""
+    differ = (1 - similarity) / 2
+    return ceil(HASHES * differ + 6 * sqrt(HASHES * differ * (1 - differ)))
+
+
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all five-word runs, and the text of each. A shorter text is one run; one without words has none."""
     texts = Texts(lower_ascii(texts.data), texts.offsets)
@@ -62,7 +71,17 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return mix(out[whole]), owner[whole]
 
 
-def _sign(batches: Iterator[pa.RecordBatch], text: str, names: tuple[str, str, str], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+def parities(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each of ``n`` texts' n-gram sets and its parity bits."""
+    distinct = np.unique((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    of = (distinct >> np.uint64(48)).astype(np.int64)
+    place = (distinct % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    bits = np.zeros(n * PARITY_WORDS, dtype=np.uint64)
+    np.bitwise_xor.at(bits, of * PARITY_WORDS + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return np.bincount(of, minlength=n), bits.view(np.int64)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], text: str, names: tuple[str, ...], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng(11)
     factors = rng.integers(0, 1 << 32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
     for batch, texts in slices(batches, text):
@@ -85,7 +104,9 @@ def _sign(batches: Iterator[pa.RecordBatch], text: str, names: tuple[str, str, s
         for d, b in zip(full.tolist(), mix(buckets).astype(np.int64)):
             listed[d] = b
         columns = {n: batch.column(n) for n in batch.schema.names if n != text}
-        columns |= dict(zip(names, (pa.array(listed, pa.list_(pa.int64())), sketches[:, 0], sketches[:, 1])))
+        sizes, parity = parities(hashes, owner, len(texts))
+        parity = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * PARITY_WORDS, parity)
+        columns |= dict(zip(names, (pa.array(listed, pa.list_(pa.int64())), sketches[:, 0], sketches[:, 1], sizes, parity)))
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -140,13 +161,16 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     ``n_links`` the equal documents plus the different texts that this one was compared with and found to be near. ``first_copy`` marks one document
     per class. A text without words, null included, is in a class of its own. An empty table stays empty.
     """
-    class_id, class_size, n_links, first_copy, node, buckets, s1, s2, row = fresh_names(docs, "class_id", "class_size", "n_links", "first_copy", "node", "buckets", "s1", "s2", "row_number")
+    class_id, class_size, n_links, first_copy, node, buckets, s1, s2, grams, parity, row = fresh_names(
+        docs, "class_id", "class_size", "n_links", "first_copy", "node", "buckets", "s1", "s2", "grams", "parity", "row_number"
+    )
     named = docs.withColumn(node, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     bands, rows = bands_for(similarity, recall, HASHES)
-    shape = named.drop(text).withColumns({buckets: F.array().cast("array<long>"), s1: F.lit(0).cast("long"), s2: F.lit(0).cast("long")}).schema
+    number, numbers = F.lit(0).cast("long"), F.array().cast("array<long>")
+    shape = named.drop(text).withColumns({buckets: numbers, s1: number, s2: number, grams: number, parity: numbers}).schema
     for field in shape:
         field.nullable = True
-    signed = named.mapInArrow(partial(_sign, text=text, names=(buckets, s1, s2), bands=bands, rows=rows), shape)
+    signed = named.mapInArrow(partial(_sign, text=text, names=(buckets, s1, s2, grams, parity), bands=bands, rows=rows), shape)
     signed = materialize(signed.withColumn(row, F.monotonically_increasing_id()), "signatures")
 
     one_each = signed.filter(F.col(buckets).isNotNull()).select(F.col(node).alias("node"), F.col(s1).alias("s1"), F.col(s2).alias("s2"), F.col(buckets).alias("buckets")).dropDuplicates(["node"])
@@ -163,8 +187,15 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
         return materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(partial(_verify, similarity=similarity), "a binary, b binary"), "verified-links")
 
+    far, differ = sketch_bound(similarity), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+
     def close(x1: str, x2: str, y1: str, y2: str):
-        return F.bit_count(F.col(x1).bitwiseXOR(F.col(y1))) + F.bit_count(F.col(x2).bitwiseXOR(F.col(y2))) <= FAR
+        return differ(F.col(x1), F.col(y1)) + differ(F.col(x2), F.col(y2)) <= far
+
+    def may_link(x: str, y: str):
+        """False only if the parity bits show more differing n-grams than a link allows."""
+        least = reduce(add, (differ(F.col(f"{x}.parity")[i], F.col(f"{y}.parity")[i]) for i in range(PARITY_WORDS)))
+        return least <= (F.col(f"{x}.grams") + F.col(f"{y}.grams")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
     star = shared.filter((F.col("node") != F.col("leader.node")) & close("s1", "s2", "leader.s1", "leader.s2"))
     nearest = star.groupBy("node").agg(F.slice(F.array_sort(F.collect_set(F.struct("leader.rank", "leader.node"))), 1, LEADERS).alias("leaders"))
@@ -175,9 +206,10 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     mixed = marked.groupBy("bucket").agg(
         F.min(F.struct("rank", "node", "label"))["label"].alias("main"), F.min("label").alias("least"), F.max("label").alias("most"),
     ).filter("least <> most").select("bucket", "main")
-    apart = materialize(marked.join(mixed, "bucket"), "mixed-buckets")
-    other = apart.filter("label <> main").select("bucket", F.col("node").alias("a"), F.col("s1").alias("a1"), F.col("s2").alias("a2"), F.col("label").alias("la"))
-    across = other.join(apart, "bucket").filter((F.col("la") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("node"))) & close("a1", "a2", "s1", "s2"))
+    sets = signed.select(F.col(node).alias("node"), F.struct(F.col(grams).alias("grams"), F.col(parity).alias("parity")).alias("set")).dropDuplicates(["node"])
+    apart = materialize(marked.join(mixed, "bucket").join(sets, "node"), "mixed-buckets")
+    other = apart.filter("label <> main").select("bucket", F.col("node").alias("a"), F.col("s1").alias("a1"), F.col("s2").alias("a2"), F.col("label").alias("la"), F.col("set").alias("set_a"))
+    across = other.join(apart, "bucket").filter((F.col("la") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("node"))) & close("a1", "a2", "s1", "s2") & may_link("set_a", "set"))
     more = verified(across.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
     if not more.isEmpty():
         links = links.union(more).distinct()

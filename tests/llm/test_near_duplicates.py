@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from furrow.llm import near_duplicates
+from furrow.llm.arrays import texts_of
 from tests.llm.conftest import sentence
 
 
@@ -68,3 +71,16 @@ def test_bands_meet_the_recall():
     for similarity, recall in ((0.8, 0.997), (0.5, 0.9), (0.95, 0.999)):
         bands, rows = near_duplicates.bands_for(similarity, recall, 120)
         assert bands * rows <= 120 and 1 - (1 - similarity**rows) ** bands >= recall
+
+
+def test_parity_bits_never_differ_in_more_places_than_the_sets():
+    rng = random.Random(4)
+    words = sentence(rng, 400).split()
+    texts = [" ".join(w for w in words if rng.random() < share) for share in (1, 0.99, 0.95, 0.9, 0.5, 0.1)] + ["", "one", "a b " * 50]
+    found = [near_duplicates.shingles(texts_of(pa.array([t]))) for t in texts]
+    sizes, bits = near_duplicates.parities(np.concatenate([h for h, _ in found]), np.repeat(range(len(texts)), [len(h) for h, _ in found]), len(texts))
+    sets, bits = [set(h.tolist()) for h, _ in found], bits.reshape(len(texts), -1)
+    assert sizes.tolist() == [len(s) for s in sets]
+    for i in range(len(texts)):
+        for j in range(i):
+            assert sum(int(x).bit_count() for x in (bits[i] ^ bits[j]).view(np.uint64)) <= len(sets[i] ^ sets[j])
