@@ -24,6 +24,7 @@ from ..operators.lineage import close_erasures as close_ledger
 from ..operators.lineage import files_to_erase as ledger_files
 from ..operators.lineage import pending_erasures as ledger_pending
 from ..operators.lineage import record_lineage as ledger_rows
+from ..operators.lineage import replace_ledger
 from ..session import run_folder
 from ..sources import fs
 from .common import NOW, table
@@ -136,8 +137,8 @@ def emit(spark: SparkSession, closure_df: DataFrame, raw_zone: str, now: dt.date
     deletes = erasure.cascade_delete_events(closure_df, now)
     day = now.strftime("year=%Y/month=%m/day=%d")
     raw_file = f"imported-farm/{day}/imported-farm+erasure+{now.strftime('%Y%m%d%H%M%S')}.avro"
-    location = f"{raw_zone}/cascade"
-    erasure.cascade_envelopes(deletes, raw_file).write.mode("overwrite").parquet(location)
+    location = f"{raw_zone}/imported-farm/{day}"
+    erasure.cascade_envelopes(deletes, raw_file).write.mode("overwrite").option("maxRecordsPerFile", 1000).parquet(location)
     return deletes, location
 
 
@@ -174,10 +175,13 @@ def files_to_erase(spark: SparkSession, root: str, days: int = 30, now: dt.datet
 
 
 def close_erasures(spark: SparkSession, root: str, days: int = 30, now: dt.datetime = NOW) -> DataFrame:
-    """The ledger with pending deletes performed and rewritten files dated."""
-    ledger = _ledger(spark, root)
+    """The ledger, updated in place: pending deletes performed and rewritten files dated."""
+    folder = run_folder(spark, "close-erasures")
+    _ledger(spark, root).write.parquet(f"{folder}/lineage")
+    ledger = spark.read.parquet(f"{folder}/lineage")
     pending = ledger_pending(ledger, feeds.MIGRATED_USERS.name, now, days)
-    return close_ledger(ledger, pending, ledger_files(ledger, pending), now)
+    closed = close_ledger(ledger, pending, ledger_files(ledger, pending), now)
+    return replace_ledger(closed, f"{folder}/lineage", f"{folder}/closed")
 
 
 def mask_nested_pii(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +349,7 @@ def run_erasure_workflow(
     users_table = spark.read.parquet(f"{conformed}/conformed/{feeds.MIGRATED_USERS.name}")
 
     # Raw history: every file holding a pending entity's events is masked in place.
-    ledger = spark.read.parquet(f"{conformed}/ledger/lineage").filter(F.col("table_name") == feeds.MIGRATED_USERS.name)
+    ledger = spark.read.parquet(f"{conformed}/ledger/lineage")
     pending = ledger_pending(ledger, feeds.MIGRATED_USERS.name, now, 0)
     targets = ledger_files(ledger, pending)
     targets.write.mode("overwrite").parquet(f"{folder}/erase_targets")
@@ -355,7 +359,7 @@ def run_erasure_workflow(
         lambda rows, listed: erasure.mask_listed(rows, listed, feeds.MIGRATED_USERS.key_path, [f"data.{c}" for c in USER_PII]),
         f"{folder}/staging/erase", fmt,
     )
-    close_ledger(ledger, pending, targets, now).write.mode("overwrite").parquet(f"{conformed}/ledger/lineage_closed")
+    replace_ledger(close_ledger(ledger, pending, targets, now), f"{conformed}/ledger/lineage", f"{folder}/staging/ledger")
 
     # Attachments, verification, status and responses.
     remaining = purge(spark, extracted, closure_df)
