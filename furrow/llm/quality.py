@@ -22,16 +22,9 @@ WINDOW = 8
 UPPER = {"symbol_rate": (0.01, 0.05), "dup_line_rate": (0.05, 0.3), "repeat_rate": (0.05, 0.2), "upper_rate": (0.02, 0.3), "word_length": (0.5, 12.0)}
 
 
-def window_hashes(words: Column) -> Column:
-    """Hash of each window of eight words: hashes of words are joined to those of two, four and eight."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    for step in (1, 2, 4):
-        hashes = _pairs(hashes, step)
-    return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))
-
-
-def _pairs(hashes: Column, step: int) -> Column:
-    return F.zip_with(hashes, F.slice(hashes, F.lit(1 + step), F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+def joined_hashes(hashes: Column, step: int) -> Column:
+    """Hash of each value together with the one ``step`` places on. Pass a plain column: Spark would work out a longer expression twice."""
+    return F.zip_with(hashes, F.slice(hashes, F.lit(1 + step), F.lit(1 << 30)), lambda a, b: F.xxhash64(a, b))
 
 
 def repeated_starts(ordered: Column) -> Column:
@@ -51,13 +44,18 @@ def _covered(starts: Column) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct ``measures`` (renamed if taken) with exact counts of each whole text."""
-    name, words, lines, windows, ordered, starts = fresh_names(docs, "measures", "words", "lines", "windows", "ordered", "starts")
+    name, words, lines, ones, twos, fours, windows, ordered, starts = fresh_names(
+        docs, "measures", "words", "lines", "ones", "twos", "fours", "windows", "ordered", "starts"
+    )
     body = F.coalesce(F.col(text), F.lit(""))
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
     sized = (
         docs.withColumn(words, F.filter(F.split(body, SPACES), lambda w: w != ""))
         .withColumn(lines, F.filter(F.split(body, "\n"), has_word))
-        .withColumn(windows, window_hashes(F.col(words)))
+        .withColumn(ones, F.transform(words, lambda w: F.xxhash64(w)))
+        .withColumn(twos, joined_hashes(F.col(ones), 1))
+        .withColumn(fours, joined_hashes(F.col(twos), 2)).drop(ones, twos)
+        .withColumn(windows, F.slice(joined_hashes(F.col(fours), 4), F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))).drop(fours)
         .withColumn(ordered, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
         .withColumn(starts, F.coalesce(repeated_starts(F.col(ordered)), F.array().cast("array<int>")))
     )
