@@ -87,7 +87,8 @@ class ChildSpec:
     (and seeds its derived id); ``columns`` maps output names to member
     paths; ``clean`` lists members whose missing-value tokens become null;
     ``json`` lists members written as JSON text with every key present (a
-    null member is written as null).
+    null member is written as null). ``id_path`` is the member that holds the
+    child's own id; without it the id is hashed from the parent's.
     """
 
     path: str
@@ -97,6 +98,7 @@ class ChildSpec:
     json: tuple[str, ...] = ()
     children: tuple["ChildSpec", ...] = ()
     id_column: str | None = None
+    id_path: str | None = None
 
     @property
     def parent_key(self) -> str:
@@ -111,6 +113,10 @@ def _member(item: Column, path: str) -> Column:
     return col
 
 
+def _child_key(item: Column, spec: ChildSpec, parent: str, *position: Column) -> Column:
+    return _member(item, spec.id_path) if spec.id_path else child_id(F.col(parent), spec.table, *position)
+
+
 def _child_columns(item: Column, spec: ChildSpec) -> list[Column]:
     out = []
     for name, path in spec.columns:
@@ -126,20 +132,20 @@ def _child_columns(item: Column, spec: ChildSpec) -> list[Column]:
 
 
 def extract_child_struct(docs: DataFrame, spec: ChildSpec, parent_id: str = "Id") -> DataFrame:
-    """One child row per document, also for a null struct; id hashed from the parent id."""
+    """One child row per document, also for a null struct."""
     item = F.col(spec.path)
     return docs.select(
-        child_id(F.col(parent_id), spec.table).alias("Id"),
+        _child_key(item, spec, parent_id).alias("Id"),
         F.col(parent_id).alias("parentId"),
         *_child_columns(item, spec),
     )
 
 
 def extract_child_array(docs: DataFrame, spec: ChildSpec, parent_id: str = "Id") -> DataFrame:
-    """One child row per array element (null or empty arrays give none); the id hashes the position."""
+    """One child row per array element (null or empty arrays give none); a hashed id includes the position."""
     exploded = docs.select(F.col(parent_id).alias("parentId"), F.posexplode(F.col(spec.path)).alias("position", "_item"))
     return exploded.select(
-        child_id(F.col("parentId"), spec.table, F.col("position")).alias("Id"),
+        _child_key(F.col("_item"), spec, "parentId", F.col("position")).alias("Id"),
         "parentId",
         F.col("position").cast("int").alias("position"),
         *_child_columns(F.col("_item"), spec),
@@ -147,14 +153,16 @@ def extract_child_array(docs: DataFrame, spec: ChildSpec, parent_id: str = "Id")
 
 
 def extract_links(docs: DataFrame, source_id: str, array: str, kind: str, member: str | None = OID) -> DataFrame:
-    """Bridge rows (source id, kind, target id) from an id array; one row per distinct pair.
+    """Bridge rows (source id, kind, target id) from an id array or a single id; one row per distinct pair.
 
-    The array may hold strings or ``{$oid}`` structs; null elements give no row.
+    Ids may be strings or ``{$oid}`` structs; null ones give no row.
     """
-    element = docs.schema[array].dataType.elementType if array in docs.columns else None
-    exploded = docs.select(F.col(source_id).alias("trialId"), F.explode(F.col(array)).alias("_e"))
+    kept = docs.schema[array].dataType
+    is_array = isinstance(kept, T.ArrayType)
+    element = kept.elementType if is_array else kept
+    exploded = docs.select(F.col(source_id).alias("trialId"), F.explode(F.col(array) if is_array else F.array(F.col(array))).alias("_e"))
     target = F.col("_e").getField(member) if isinstance(element, T.StructType) and member else F.col("_e")
-    if element is not None and not isinstance(element, (T.StructType, T.StringType)):
+    if not isinstance(element, (T.StructType, T.StringType)):
         raise TypeError(f"{array} holds {element.simpleString()}, not ids")
     return exploded.select("trialId", F.lit(kind).alias("kind"), target.alias("targetId")).filter(
         F.col("targetId").isNotNull()
@@ -201,7 +209,7 @@ def _lift(parent: DataFrame, child: ChildSpec, tables: dict[str, DataFrame], par
     if is_array:
         exploded = parent.select(F.col(parent_id).alias("parentId"), F.posexplode(F.col(child.path)).alias("position", item))
         rows = exploded.select(
-            child_id(F.col("parentId"), child.table, F.col("position")).alias("Id"),
+            _child_key(F.col(item), child, "parentId", F.col("position")).alias("Id"),
             "parentId",
             F.col("position").cast("int").alias("position"),
             *_child_columns(F.col(item), child),
@@ -209,7 +217,7 @@ def _lift(parent: DataFrame, child: ChildSpec, tables: dict[str, DataFrame], par
         )
     else:
         rows = parent.select(
-            child_id(F.col(parent_id), child.table).alias("Id"),
+            _child_key(F.col(child.path), child, parent_id).alias("Id"),
             F.col(parent_id).alias("parentId"),
             *_child_columns(F.col(child.path), child),
             F.col(child.path).alias(item),
@@ -234,9 +242,9 @@ def normalize_collection(docs: DataFrame, spec: CollectionSpec) -> dict[str, Dat
     """
     with_id = promote_object_id(docs)
     moved = {c.path for c in spec.children} | {a for a, _ in spec.links}
-    main = with_id.select(*[_unwrap(with_id, c) for c in with_id.columns if c not in moved])
     struct_children = [c for c in spec.children if not isinstance(_resolve_type(with_id, c.path), T.ArrayType)]
-    main = main.select("*", *[child_id(F.col("Id"), c.table).alias(c.parent_key) for c in struct_children])
+    keys = with_id.select(*with_id.columns, *[_child_key(F.col(c.path), c, "Id").alias(c.parent_key) for c in struct_children])
+    main = keys.select(*[_unwrap(with_id, c) for c in with_id.columns if c not in moved], *[c.parent_key for c in struct_children])
     tables = {spec.name: nullify_sentinels(main, list(spec.clean))}
     for child in spec.children:
         _lift(with_id, child, tables)

@@ -61,6 +61,16 @@ def curate_migrated_users(spark: SparkSession, root: str) -> DataFrame:
     return curated(spark, root, feeds.MIGRATED_USERS, presets.MIGRATED_USERS)
 
 
+def curate_migrated_farms(spark: SparkSession, root: str) -> DataFrame:
+    """Curated imported farms with the fixed date floor."""
+    return curated(spark, root, feeds.MIGRATED_FARMS, presets.MIGRATED_FARMS)
+
+
+def curate_migrated_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Curated imported fields with the fixed date floor."""
+    return curated(spark, root, feeds.MIGRATED_FIELDS, presets.MIGRATED_FIELDS)
+
+
 def curate_migrated_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Curated imported seasons: date floor, yield details as JSON text."""
     return curated(spark, root, feeds.MIGRATED_SEASONS, presets.MIGRATED_SEASONS)

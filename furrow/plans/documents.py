@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.keys import child_id
 from ..functions.time import iso_utc_time
+from .. import feeds
 from ..operators.documents import (
     ChildSpec,
     CollectionSpec,
@@ -22,9 +23,11 @@ from ..operators.documents import (
     nullify_sentinels as nullify,
     promote_object_id as promote,
 )
+from ..operators.erasure import masked_value
 from ..session import run_folder
 from ..sources import warehouse
 from .common import table
+from .conformed import feed_state
 
 TRIAL_FARM = ChildSpec(
     path="farm",
@@ -39,6 +42,9 @@ TRIAL_FIELDS = ChildSpec(
     columns=(("name", "name"), ("crop", "crop"), ("areaHa", "areaHa"), ("sampledAt", "sampledAt.$date")),
     clean=("name", "crop"),
 )
+USER_CONSENTS = ChildSpec(path="otherConsent", table="user_consents", id_path="id", columns=(("value", "value"), ("updatedAt", "updatedAt")))
+#: Farm and contact data of a trial document, by top-level column.
+TRIAL_PII = {"farm": ("name", "address", "areaHa", "contact.name", "contact.phone"), "fields": ("name", "areaHa")}
 TRIAL_LINKS = (("demoSites", "demoSites"), ("results", "results"))
 CLEANED_TEXT = ["status", "isPublic", "name"]
 TRIALS = CollectionSpec("trials", children=(TRIAL_FARM, TRIAL_FIELDS), links=TRIAL_LINKS, clean=tuple(CLEANED_TEXT))
@@ -84,6 +90,31 @@ def extract_trial_links(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def extract_trial_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial with the id of its country, null where it names none."""
+    return promote(trials(spark, root)).select(F.col("Id").alias("trialId"), F.col("country").getField("$oid").alias("countryId"))
+
+
+def extract_user_consents(spark: SparkSession, root: str) -> DataFrame:
+    """Every consent of the imported users that are not deleted, with the id that the record gives it."""
+    users = feed_state(spark, root, feeds.MIGRATED_USERS).filter(~F.col("is_deleted"))
+    consents = extract_child_array(users, USER_CONSENTS, parent_id="sourceUserId")
+    return consents.select(F.col("parentId").alias("sourceUserId"), "position", F.col("Id").alias("consentId"), "value", "updatedAt")
+
+
+def anonymize_trial_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole export with farm and contact data masked, so that it can be shared; return the masked parts."""
+    docs = trials(spark, root)
+    masked = {name: F.col(name) for name in TRIAL_PII}
+    for name, paths in TRIAL_PII.items():
+        for path in paths:
+            masked[name] = masked_value(masked[name], docs.schema[name].dataType, path.split("."))
+    folder = f"{run_folder(spark, 'anonymized')}/trial_documents"
+    docs.withColumns(masked).write.parquet(folder)
+    field = lambda f: F.when(f.isNotNull(), F.struct(*[f.getField(c).alias(c) for c in ("name", "crop", "areaHa")]))
+    return promote(spark.read.parquet(folder)).select("Id", "farm", F.transform("fields", field).alias("fields"))
+
+
 def attach_child_keys(spark: SparkSession, root: str) -> DataFrame:
     """Each trial with the id of its extracted farm."""
     docs = promote(trials(spark, root))

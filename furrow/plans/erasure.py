@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import feeds
@@ -27,6 +27,7 @@ from ..operators.lineage import record_lineage as ledger_rows
 from ..operators.lineage import replace_ledger
 from ..session import run_folder
 from ..sources import fs
+from ..sources.raw import MAX_RECORDS_PER_FILE, rewrite_raw_files, write_raw_files
 from .common import NOW, table
 from .ingest import conformed_state, read_raw
 
@@ -132,13 +133,19 @@ def cascade_erasure_closure(spark: SparkSession, root: str, now: dt.datetime = N
     return closure(spark, root, now, extracted).drop("client_code")
 
 
+def cascade_file(deletes: DataFrame, now: dt.datetime) -> Column:
+    """Raw file of each farm delete. Deletes are spread over as many files as leave each about half of the allowed records."""
+    files = 2 * deletes.count() // MAX_RECORDS_PER_FILE + 1
+    name = now.strftime("imported-farm/year=%Y/month=%m/day=%d/imported-farm+erasure+%Y%m%d%H%M%S")
+    return F.concat(F.lit(f"{name}+"), F.pmod(F.xxhash64("eventId"), F.lit(files)).cast("string"), F.lit(".avro"))
+
+
 def emit(spark: SparkSession, closure_df: DataFrame, raw_zone: str, now: dt.datetime) -> tuple[DataFrame, str]:
     """Write one farm-deleted raw envelope per closure farm under imported-farm/."""
     deletes = erasure.cascade_delete_events(closure_df, now)
     day = now.strftime("year=%Y/month=%m/day=%d")
-    raw_file = f"imported-farm/{day}/imported-farm+erasure+{now.strftime('%Y%m%d%H%M%S')}.avro"
     location = f"{raw_zone}/imported-farm/{day}"
-    erasure.cascade_envelopes(deletes, raw_file).write.mode("overwrite").option("maxRecordsPerFile", 1000).parquet(location)
+    erasure.cascade_envelopes(deletes, cascade_file(deletes, now)).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(location)
     return deletes, location
 
 
@@ -256,13 +263,16 @@ def advance_erasure_requests(spark: SparkSession, root: str, now: dt.datetime =
     return erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days)
 
 
-def write_responses(advanced: DataFrame, outbox: str) -> DataFrame:
-    """Write each finished request's JSON response under folder/year/month/day."""
-    resp = erasure.responses(advanced)
-    resp.select("body.*", "folder", "year", "month", "day").write.mode("overwrite").partitionBy(
-        "folder", "year", "month", "day"
-    ).option("ignoreNullFields", "false").json(outbox)
-    return resp.drop("body")
+def write_responses(advanced: DataFrame, outbox: str, staging: str) -> None:
+    """Write each finished request's JSON response to folder/year/month/day/<request id>.json.
+
+    A repeated run replaces the file. Characters that could lead out of the folder become underscores.
+    """
+    safe = lambda c: F.regexp_replace(c, r"[/\\]|^\.+$", "_")
+    path = F.concat_ws("/", safe("folder"), "year", "month", "day", F.concat(safe("request_id"), F.lit(".json")))
+    files = erasure.responses(advanced).select(path.alias("file"), F.col("json").alias("value"))
+    if not files.isEmpty():
+        write_raw_files(advanced.sparkSession, files, outbox, staging, "text", path_col="file")
 
 
 def responses_into(spark: SparkSession, root: str, folder: str, now: dt.datetime = NOW, buffer_days: int = BUFFER_DAYS) -> tuple[DataFrame, str]:
@@ -270,7 +280,7 @@ def responses_into(spark: SparkSession, root: str, folder: str, now: dt.datetime
     v = verdicts(spark, root, now, folder)
     advanced = erasure.advance_requests(v.requests, v.erased, v.files, now, buffer_days).persist()
     outbox = f"{folder}/outbox"
-    write_responses(advanced, outbox)  # before the status: a failed write is repeated by the next run
+    write_responses(advanced, outbox, f"{folder}/staging/responses")  # before the status: a failed write is repeated by the next run
     advanced.write.mode("overwrite").parquet(f"{folder}/requests/advanced")
     advanced.unpersist()
     return erasure.responses(spark.read.parquet(f"{folder}/requests/advanced")).drop("body"), outbox
@@ -298,7 +308,6 @@ def run_erasure_workflow(
     request ledger is written last. Returns (request_id, status, status_reason).
     """
     from ..plans.ingest import IngestPaths, run_ingest
-    from ..sources.raw import rewrite_raw_files, write_raw_files
 
     def raw(feed) -> DataFrame:
         return read_raw(spark, raw_root, feed, fmt)
@@ -338,8 +347,7 @@ def run_erasure_workflow(
 
     # Cascade: farm deletes into the raw zone, then change capture applies them.
     deletes = erasure.cascade_delete_events(closure_df, now)
-    raw_file = f"imported-farm/{now.strftime('year=%Y/month=%m/day=%d')}/imported-farm+erasure+{now.strftime('%Y%m%d%H%M%S')}.avro"
-    envelopes = erasure.cascade_envelopes(deletes, raw_file)
+    envelopes = erasure.cascade_envelopes(deletes, cascade_file(deletes, now))
     if not envelopes.isEmpty():
         write_raw_files(spark, envelopes.withColumn("_file", F.col("avroFilePath")), raw_root, f"{folder}/staging/cascade", fmt, path_col="_file")
     conformed = f"{folder}/zones"
@@ -373,9 +381,9 @@ def run_erasure_workflow(
     listing = attachments.extracted_listing(spark, storage, OUT_ROOT) if fs.exists(spark, f"{storage}/{OUT_ROOT}") else remaining.select("path")
     files_gone = erasure.verify_files_gone(closure_df, listing)
     advanced = erasure.advance_requests(in_progress, erased, files_gone, now, buffer_days)
-    advanced.write.mode("overwrite").parquet(f"{ledger_dir}/advanced")
-    advanced = spark.read.parquet(f"{ledger_dir}/advanced")
-    write_responses(advanced, f"{folder}/outbox")
+    advanced.write.mode("overwrite").parquet(f"{folder}/staging/advanced")
+    advanced = spark.read.parquet(f"{folder}/staging/advanced")
+    write_responses(advanced, f"{folder}/outbox", f"{folder}/staging/responses")
     final = triaged.join(advanced.select("request_id", F.col("status").alias("_s"), F.col("status_reason").alias("_r"), F.col("status_updated_at").alias("_u")), "request_id", "left")
     final = final.select(
         "request_id", "source_user_id", "client_code",

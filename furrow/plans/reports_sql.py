@@ -228,6 +228,8 @@ CURATED_FARMS_SQL = _curated(FARM_STATE, "* EXCLUDE (avroFilePath, is_deleted)")
 CURATED_FIELDS_SQL = _curated(
     FIELD_STATE, "* EXCLUDE (avroFilePath, is_deleted) REPLACE (CASE WHEN feature IS NULL OR feature = '*****' THEN '{}' ELSE feature END AS feature)"
 )
+CURATED_MIGRATED_FARMS_SQL = _curated(feed_state_sql(feeds.MIGRATED_FARMS, "migrated_events"), "* EXCLUDE (avroFilePath, is_deleted)")
+CURATED_MIGRATED_FIELDS_SQL = _curated(feed_state_sql(feeds.MIGRATED_FIELDS, "migrated_events"), "* EXCLUDE (avroFilePath, is_deleted)")
 CURATED_SEASONS_SQL = _curated(
     feed_state_sql(feeds.SEASONS, "season_events"),
     "* EXCLUDE (avroFilePath, is_deleted) REPLACE (CASE WHEN feature IS NULL OR feature = '*****' THEN '{}' ELSE feature END AS feature)",
@@ -258,6 +260,37 @@ FROM migrated_events
 WHERE {USER_DELETES} AND eventType IN ('UserMigrated', 'UserDeleted') AND data.sourceUserId IS NOT NULL AND data.sourceUserId <> ''
 """
 
+FIELD_LINEAGE_SQL = f"""
+SELECT DISTINCT ON (avroFilePath, eventId)
+       eventId AS event_id, data.fieldId AS entity_id, 'fields' AS table_name, avroFilePath AS raw_file,
+       eventType AS event_type, CAST({LANDING} AS TIMESTAMP) AS processed_ts,
+       CASE WHEN eventType = 'FieldDeleted' THEN true END AS is_delete_request,
+       CASE WHEN eventType = 'FieldDeleted' THEN false END AS is_delete_performed,
+       CAST(NULL AS TIMESTAMP) AS erased_ts
+FROM field_events
+WHERE eventType IN ('FieldAdded', 'FieldUpdated', 'FieldDeleted') AND data.fieldId IS NOT NULL AND data.fieldId <> ''
+"""
+
+TRIAL_COUNTRIES_SQL = 'SELECT _id."$oid" AS trialId, country."$oid" AS countryId FROM trial_documents'
+
+USER_CONSENTS_SQL = f"""
+WITH users AS (
+    SELECT sourceUserId, otherConsent, unnest(range(len(otherConsent))) AS i
+    FROM ({feed_state_sql(feeds.MIGRATED_USERS, "migrated_events")}) s WHERE NOT is_deleted
+)
+SELECT sourceUserId, CAST(i AS INTEGER) AS position, otherConsent[i + 1].id AS consentId, otherConsent[i + 1].value AS "value",
+       otherConsent[i + 1].updatedAt AS updatedAt
+FROM users
+"""
+
+ANONYMIZED_TRIALS_SQL = """
+SELECT _id."$oid" AS Id,
+       CASE WHEN farm IS NOT NULL THEN {'name': '*****', 'address': '*****', 'areaHa': CAST(NULL AS DOUBLE),
+            'contact': CASE WHEN farm.contact IS NOT NULL THEN {'name': '*****', 'phone': '*****'} END} END AS farm,
+       list_transform(fields, lambda f: CASE WHEN f IS NOT NULL THEN {'name': '*****', 'crop': f.crop, 'areaHa': CAST(NULL AS DOUBLE)} END) AS fields
+FROM trial_documents
+"""
+
 PENDING_ERASURES_SQL = f"""
 SELECT entity_id, max(processed_ts) AS last_processed_ts FROM ({LINEAGE_SQL}) l
 WHERE is_delete_request AND NOT is_delete_performed AND processed_ts >= TIMESTAMP '2024-12-02 00:00:00'

@@ -38,6 +38,12 @@ def poll_changes(df: DataFrame, ts_cols: Sequence[str], since: dt.datetime, mark
     return rows, next_mark
 
 
+def changes_sql(table: str, ts_cols: Sequence[str], since: dt.datetime) -> str:
+    """SQL for the rows of ``table`` whose mark is after ``since``."""
+    utc = since.astimezone(dt.timezone.utc) if since.tzinfo else since
+    return f"SELECT * FROM {table} WHERE coalesce({', '.join(ts_cols)}) > TIMESTAMP '{utc:%Y-%m-%d %H:%M:%S.%f}'"
+
+
 def poll_jdbc(
     spark: SparkSession,
     url: str,
@@ -47,7 +53,7 @@ def poll_jdbc(
     default: dt.datetime,
     properties: dict | None = None,
 ) -> tuple[DataFrame, dt.datetime]:
-    """Poll a database table through JDBC; the mark filter is pushed to the database."""
+    """Poll a database table through JDBC. The database itself runs the mark filter, so only new rows travel."""
     since = read_mark(spark, marks, default)
-    df = spark.read.jdbc(url, table, properties=properties or {})
+    df = spark.read.format("jdbc").options(**(properties or {})).options(url=url, query=changes_sql(table, ts_cols, since)).load()
     return poll_changes(df, ts_cols, since, marks)

@@ -48,6 +48,11 @@ MORE = [
     ("curate_farms", "furrow.plans.curation", "curate_farms", "CURATED_FARMS_SQL"),
     ("curate_fields", "furrow.plans.curation", "curate_fields", "CURATED_FIELDS_SQL"),
     ("curate_seasons", "furrow.plans.curation", "curate_seasons", "CURATED_SEASONS_SQL"),
+    ("curate_migrated_farms", "furrow.plans.curation", "curate_migrated_farms", "CURATED_MIGRATED_FARMS_SQL"),
+    ("curate_migrated_fields", "furrow.plans.curation", "curate_migrated_fields", "CURATED_MIGRATED_FIELDS_SQL"),
+    ("extract_trial_countries", "furrow.plans.documents", "extract_trial_countries", "TRIAL_COUNTRIES_SQL"),
+    ("extract_user_consents", "furrow.plans.documents", "extract_user_consents", "USER_CONSENTS_SQL"),
+    ("anonymize_trial_documents", "furrow.plans.documents", "anonymize_trial_documents", "ANONYMIZED_TRIALS_SQL"),
     ("scan_as_of", "furrow.plans.reports", "scan_as_of", "SCAN_AS_OF_SQL"),
     ("scan_changes", "furrow.plans.reports", "scan_changes", "SCAN_CHANGES_SQL"),
     ("field_history_versions", "furrow.plans.reports", "field_history_versions", "FIELD_HISTORY_SQL"),
