@@ -10,6 +10,9 @@ most buckets with others, as the original of many edited copies does. Then
 every pair of a bucket whose texts are still in different classes is compared as well,
 unless parity bits of their n-gram sets prove that the sets differ too much.
 The classes are thus the same as if all candidate pairs had been compared.
+
+Links only join texts of one class. They are counted there: a class is cut into blocks, and each task compares
+the texts of two blocks and returns a count for each text, not its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ PARITY_WORDS = 16
 
 #: Leaders that a text is compared with at first.
 LEADERS = 2
+#: Most n-grams in a block of a class, on average.
+BLOCK_GRAMS = 1 << 20
+#: Cells of the table of texts by n-grams that is held at once.
+CELLS = 1 << 23
 
 _WORD_BYTES = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -124,6 +131,56 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(alike))
 
 
+def near_counts(grams: np.ndarray, owner: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """For each text, the copies of all texts on the other side that are near it. Equal sides count each pair, and each text with itself, once."""
+    kinds, at = np.unique(grams, return_inverse=True)
+    cells = np.unique(at.astype(np.int64) * len(copies) + owner)
+    gram, of = cells // len(copies), cells % len(copies)
+    sizes = np.bincount(of, minlength=len(copies))
+    common = np.zeros((len(left), len(right)))
+    width = max(1, CELLS // len(copies))
+    for start in range(0, len(kinds), width):
+        a, b = np.searchsorted(gram, (start, start + width))
+        held = np.zeros((len(copies), min(width, len(kinds) - start)), dtype=np.float32)
+        held[of[a:b], gram[a:b] - start] = 1
+        common += held[left] @ held[right].T
+    near = common >= similarity * (sizes[left][:, None] + sizes[right][None, :] - common)
+    found = np.zeros(len(copies), dtype=np.int64)
+    found[left] = near @ copies[right]
+    if not np.array_equal(left, right):
+        found[right] = copies[left] @ near
+    return found
+
+
+def _count_near(group: pa.Table, similarity: float) -> pa.Table:
+    """Near documents of each text in two blocks of a class, or in one block."""
+    group = group.combine_chunks()
+    grams, owners, at = [], [], 0
+    for batch, texts in slices(iter(group.to_batches()), "text"):
+        hashes, owner = shingles(texts)
+        grams.append(hashes)
+        owners.append(owner + at)
+        at += batch.num_rows
+    block, first, second = (group.column(c).to_numpy() for c in ("block", "i", "j"))
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    found = near_counts(np.concatenate(grams), np.concatenate(owners), group.column("copies").to_numpy(), left, right, similarity)
+    return pa.table({"node": group.column("node"), "near": found})
+
+
+def count_near(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``near``, the documents near it with itself included, for the texts of classes of three or more.
+
+    ``members`` has ``node``, ``label``, ``copies`` and ``grams``. Blocks grow in number and in size with the root of the class.
+    """
+    classes = members.groupBy("label").agg(F.count("*").alias("n"), F.sum("grams").alias("all_grams")).filter("n > 2")
+    blocks = F.greatest(F.lit(1), F.floor(F.sqrt("n") / 2), F.ceil(F.col("all_grams") / BLOCK_GRAMS)).cast("int")
+    dealt = members.join(classes.select("label", blocks.alias("blocks")), "label").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    pairs = dealt.join(texts, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sides = pairs.select("label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "copies", "text")
+    counted = sides.groupBy("label", "i", "j").applyInArrow(lambda group: _count_near(group, similarity), "node binary, near long")
+    return counted.groupBy("node").agg(F.sum("near").alias("near"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and one ``label`` for each component of undirected links ``a`` to ``b``.
 
@@ -154,11 +211,11 @@ def _joined(labels: DataFrame, more: DataFrame) -> DataFrame:
     return materialize(labels.join(merged, "label", "left").select("node", F.coalesce("next", "label").alias("label")), "labels")
 
 
-def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """The columns of ``docs`` but the text, and those below (renamed with an underscore if taken).
 
     ``class_id`` is the least ``key`` in the document's class of copies and near copies, ``class_size`` its documents, and
-    ``n_links`` the equal documents plus the different texts that this one was compared with and found to be near. ``first_copy`` marks one document
+    ``n_links`` the other documents of the class that are equal or near to this one; it is left out without ``count_links``. ``first_copy`` marks one document
     per class. A text without words, null included, is in a class of its own. An empty table stays empty.
     """
     class_id, class_size, n_links, first_copy, node, buckets, s1, s2, grams, parity, row = fresh_names(
@@ -212,14 +269,17 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     across = other.join(apart, "bucket").filter((F.col("la") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("node"))) & close("a1", "a2", "s1", "s2") & may_link("set_a", "set"))
     more = verified(across.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
     if not more.isEmpty():
-        links = links.union(more).distinct()
         labels = _joined(labels, more)
 
-    partners = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("partners"))
-    copies = signed.groupBy(F.col(node).alias("node")).agg(F.count("*").alias("copies"), F.min(key).alias("least_key"), F.min(row).alias("least_row"))
-    known = copies.join(labels, "node", "left").join(partners, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    copies = signed.groupBy(F.col(node).alias("node")).agg(F.count("*").alias("copies"), F.min(key).alias("least_key"), F.min(row).alias("least_row"), F.min(grams).alias("grams"))
+    known = copies.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = known.groupBy("label").agg(F.sum("copies").alias("size"), F.min("least_key").alias("id"), F.min("least_row").alias("first"))
-    facts = known.join(classes, "label").select("node", F.struct("size", "id", "first", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links")).alias("fact"))
+    if count_links:  # in a class of one or two different texts, all documents are linked
+        near = count_near(copies.join(labels, "node").select("node", "label", "copies", "grams"), texts, similarity)
+        known = known.join(near, "node", "left")
+    else:
+        known = known.withColumn("near", F.lit(None).cast("long"))
+    facts = known.join(classes, "label").select("node", F.struct("size", "id", "first", (F.coalesce("near", "size") - 1).alias("links")).alias("fact"))
     fact, of = fresh_names(signed, "fact", "of")
     facts = facts.select(F.col("node").alias(of), F.col("fact").alias(fact))
     wordless, get = F.col(buckets).isNull(), lambda c: F.col(f"`{fact}`.{c}")
@@ -228,13 +288,13 @@ def link_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
         class_size: F.when(wordless, F.lit(1)).otherwise(get("size")).cast("long"),
         n_links: F.when(wordless, F.lit(0)).otherwise(get("links")).cast("long"),
         first_copy: wordless | (F.col(row) == get("first")),
-    }).select(*[c for c in docs.columns if c != text], class_id, class_size, n_links, first_copy)
+    }).select(*[c for c in docs.columns if c != text], class_id, class_size, *[n_links] * count_links, first_copy)
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each class of copies and near copies. Edge cases are those of :func:`link_near_duplicates`."""
     number, first = fresh_names(docs, "row_number", "class_id", "class_size", "n_links", "first_copy")[::4]
     numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
-    linked = link_near_duplicates(numbered, text, **options)
+    linked = link_near_duplicates(numbered, text, **options, count_links=False)
     kept = linked.filter(F.col(first)).select(number)
     return numbered.join(kept, number, "left_semi").select(*docs.columns)

@@ -56,7 +56,7 @@ def test_classes_equal_brute_force(spark, copied, odd_texts):
     rows = near_duplicates.link_near_duplicates(docs).orderBy("doc_id").collect()
     labels, links = _classes(texts)
     assert [r.class_id for r in rows] == labels
-    assert all(r.class_size == labels.count(labels[i]) and (r.n_links > 0) == (links[i] > 0) and r.n_links <= links[i] for i, r in enumerate(rows))
+    assert all(r.class_size == labels.count(labels[i]) and r.n_links == links[i] for i, r in enumerate(rows))
     assert sum(r.first_copy for r in rows) == len(set(labels))
 
 
