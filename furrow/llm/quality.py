@@ -2,7 +2,7 @@
 
 Every document gets exact counts (word lengths, symbols, repeated lines and
 repeated word windows). A mergeable quantile sketch per language and source
-then gives the middle and the spread of each measure, and a document is
+then gives the usual range and the spread of each measure, and a document is
 dropped if a measure lies far outside what its own group shows. All of it
 is built from Spark's own functions.
 """
@@ -18,8 +18,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-#: Measures with an upper limit per group: smallest spread that counts as one step, and the value that is never too high.
-UPPER = {"symbol_rate": (0.01, 0.05), "dup_line_rate": (0.05, 0.3), "repeat_rate": (0.05, 0.2), "upper_rate": (0.02, 0.3), "word_length": (0.5, 12.0)}
+#: Measures with an upper limit per group, and the spread that counts where a group shows less, so that equal values leave some room.
+LEAST_SPREAD = {"symbol_rate": 0.005, "dup_line_rate": 0.02, "repeat_rate": 0.02, "upper_rate": 0.001, "word_length": 0.05}
+#: Share of a group's documents whose values are usual.
+USUAL = 0.9
 
 
 def joined_hashes(hashes: Column, step: int) -> Column:
@@ -71,6 +73,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     )).drop(words, lines, windows, ordered, starts)
 
 
+def group_limits(rates: DataFrame, groups: list[str], steps: float) -> DataFrame:
+    """The ``groups`` columns and the highest value of each measure that is still usual there, by quantile sketches."""
+    sketches = rates.groupBy(*groups).agg(*[F.kll_sketch_agg_double(k).alias(k) for k in LEAST_SPREAD])
+
+    def limit(name: str) -> Column:
+        q = lambda p: F.kll_sketch_get_quantile_double(name, F.lit(p))
+        return (q(USUAL) + steps * F.greatest(F.lit(LEAST_SPREAD[name]), q(0.75) - q(0.25))).alias(name)
+
+    return sketches.select(*groups, *[limit(k) for k in LEAST_SPREAD])
+
+
 def judge(
     docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source"), steps: float = 8.0,
     min_words: int = 20, max_repeat_percent: int = 30, keep_text: bool = True,
@@ -79,8 +92,8 @@ def judge(
 
     ``base_failed`` holds the fixed rule: under ``min_words`` words, or too many
     repeated ones. ``kept`` also asks that no measure lies more than ``steps``
-    spreads above the middle of its language and source. The spread is the distance from
-    the first to the third quartile, with a floor, so a uniform group doesn't drop its
+    spreads above the 90th percentile of its language and source. The spread is the distance from
+    the first to the third quartile, with a small floor, so a uniform group doesn't drop its
     own. Null texts have no words and fail; null group values form a group
     of their own; equal rows get equal verdicts; an empty table stays empty.
     """
@@ -95,14 +108,7 @@ def judge(
     }
     keys = [F.col(g).alias(f"g{i}") for i, g in enumerate(groups)]
     names = [f"g{i}" for i in range(len(groups))]
-    sketches = measured.select(*keys, *[v.alias(k) for k, v in rates.items()]).groupBy(*names).agg(*[F.kll_sketch_agg_double(k).alias(k) for k in rates])
-
-    def limit(name: str) -> Column:
-        least, fine = UPPER[name]
-        q = lambda p: F.kll_sketch_get_quantile_double(name, F.lit(p))
-        return F.greatest(F.lit(fine), q(0.5) + steps * F.greatest(F.lit(least), q(0.75) - q(0.25))).alias(name)
-
-    bounds = sketches.select(F.struct(*names, *[limit(k) for k in rates]).alias(limits))
+    bounds = group_limits(measured.select(*keys, *[v.alias(k) for k, v in rates.items()]), names, steps).select(F.struct("*").alias(limits))
     same = F.lit(True)
     for g, n in zip(groups, names):
         same = same & F.col(g).eqNullSafe(F.col(f"`{limits}`.{n}"))

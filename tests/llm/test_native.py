@@ -51,6 +51,20 @@ def test_limits_adapt_to_the_group(spark):
     assert not kept.pop(30) and all(kept.values())
 
 
+def test_every_limit_follows_the_distribution_of_its_group(spark):
+    names = list(quality.LEAST_SPREAD)
+    rows = [(g, *[i * width / 100] * len(names)) for g, width in (("narrow", 0.1), ("wide", 0.2)) for i in range(100)]
+    limits = {r.g: r for r in quality.group_limits(spark.createDataFrame(rows, ["g", *names]), ["g"], 8.0).collect()}
+    assert all(limits["narrow"][n] < limits["wide"][n] for n in names)
+
+
+def test_repeated_lines_are_unusual_where_others_have_none(spark):
+    lines = [" ".join(f"word{i}x{j}" for j in range(5)) for i in range(10)]
+    rows = [(i, "\n".join(lines), "en", "prose") for i in range(30)] + [(30, "\n".join(lines[i] for i in (0, 1, 2, 3, 4, 5, 6, 1, 4, 0)), "en", "prose")]
+    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not found[30].base_failed and not found[30].kept and all(found[i].kept for i in range(30))
+
+
 def _check_mixture(rows, taken_column="taken", size_column="size"):
     sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
     for r in rows:
