@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import SLICE_BYTES, mix, slices, texts_of
@@ -77,21 +77,31 @@ class LanguageModel:
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score, ~lettered | (score < self.least[best])
 
 
+def draw_texts(labelled: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """The ``per_language`` different texts with the lowest seeded hashes of each ``lang``, or all if there are fewer."""
+    hashed = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("h"))
+    counts = {r.lang: r["count"] for r in hashed.select("lang", "h").distinct().groupBy("lang").count().collect()}
+    if not counts:
+        return labelled.select("lang", "text").limit(0)
+    # Twice as many by share first, so that only a few texts of each language are put in order.
+    share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, (2 * per_language + 50) / n)))])
+    near = hashed.filter(F.shiftrightunsigned("h", 11) <= share[F.col("lang")] * float(1 << 53)).dropDuplicates(["lang", "h"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    return near.withColumn("place", place).filter(F.col("place") <= per_language).select("lang", "text")
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, clusters: int = 4, slack: float = 0.5, seed: int = 5) -> LanguageModel:
-    """Fit centroids on about ``per_language`` whole texts of each language, taken by a seeded hash of the text.
+    """Fit centroids on at most ``per_language`` different whole texts of each language, taken by a seeded hash of the text.
 
     The sample is the only thing that reaches the driver. Texts beyond 256 KiB and rows without text or label aren't
     sampled. A text is rejected later if its cosine is under ``slack`` times the lowest percent of the sample's.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= SLICE_BYTES // 8))
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
+    sample = draw_texts(usable, per_language, seed).toPandas().sort_values(["lang", "text"])
+    if sample.empty:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(0))
-    share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, per_language / n)))])
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    sample = usable.filter(drawn).toPandas().sort_values(["lang", "text"])
-    raw = np.concatenate([trigram_counts(pa.array(sample.text[i : i + ROWS], pa.large_string())) for i in range(0, len(sample), ROWS)] or [np.zeros((0, FEATURES), np.float32)])
+    raw = np.concatenate([trigram_counts(pa.array(sample.text[i : i + ROWS], pa.large_string())) for i in range(0, len(sample), ROWS)])
     idf = np.log((1 + len(raw)) / (1 + (raw > 0).sum(axis=0))).astype(np.float32) + 1
     rows, languages, centroids, least = _unit(np.log1p(raw) * idf), [], [], []
     for language in sorted(sample.lang.unique()):

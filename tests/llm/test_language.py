@@ -32,6 +32,15 @@ def test_few_documents_are_rejected(spark, sf):
     assert rejected <= 3
 
 
+def test_copies_neither_hide_a_language_nor_fill_the_sample(spark):
+    """Made-up texts: a language of three texts copied many times, and one of many different texts."""
+    rows = [("few", f"copied text {'abc'[i % 3]}") for i in range(3000)] + [("many", f"text number {i}") for i in range(500)]
+    labelled = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    drawn = [tuple(r) for r in language.draw_texts(labelled, 20, 5).collect()]
+    assert len(set(drawn)) == len(drawn) and [sum(k == x for x, _ in drawn) for k in ("few", "many")] == [3, 20]
+    assert set(language.fit_languages(labelled, per_language=2).languages) == {"few", "many"}
+
+
 def test_nothing_to_learn_from(odd_docs):
     model = language.fit_languages(odd_docs.filter("lang = 'none'"))
     assert {r.lang_pred for r in language.identify(odd_docs, model).collect()} == {"und"}
