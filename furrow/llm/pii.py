@@ -21,17 +21,31 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])(?=(?:[0-9][ -]?){11}[0-9])[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Countries by the length of their account codes.
+CODE_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_OF_LENGTH = "|".join(
+    f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + f" ?[A-Z0-9]{{{n % 4}}}" * (n % 4 > 0) for n, c in CODE_LENGTHS.items())
+#: A code ends at its country's length, so that a word after it isn't taken in. Other countries and lengths take what fits.
+IBAN = rf"(?<![A-Za-z0-9])(?:(?:{_OF_LENGTH})(?![A-Za-z0-9])|[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))"
 
 #: Words close before a span that speak for a kind, and words that speak against personal data.
 CONTEXT = {
-    "email": "mail|contact|write", "ip": "ip|address|host|login", "card": "card|visa|credit|payment|pay",
-    "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|konto|compte|cuenta",
+    "email": "e?mail|contact|write", "ip": "ip|address|host|hostname|login", "card": "card|visa|credit|payment|pay",
+    "phone": "(?:tele|cell)?phone|tel|telefon|call|mobile|fax", "iban": "iban|account|bank|(?:bank)?konto|kontonummer|bankverbindung|compte|cuenta",
 }
 AGAINST = "order|invoice|version|serial|isbn|part|sample"
 NEAR = 40
 
 
+def _word(words: str) -> str:
+    """Any of the words as a whole, or its plural, after another character."""
+    return rf"[^\p{{L}}\p{{N}}](?:{words})(?:e?s)?(?![\p{{L}}\p{{N}}])"
+
+
 def _digits(c: Column) -> Column:
     return F.regexp_replace(c, "[^0-9]", "")
 
@@ -66,14 +80,16 @@ def _confirmed(kind: str, found: Column) -> Column:
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Confirmed matches as (start, rank, end, score), in code points with ``end`` exclusive."""
     rank = KINDS.index(kind)
+    # The checksum of an account code outweighs a word nearby, but not one that names the code itself.
+    against = _word(AGAINST) + (r"[^\p{L}\p{N}]*$" if kind == "iban" else "")
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
     pairs = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda piece, found: F.struct(piece.alias("piece"), found.alias("found")))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["piece"])
         end = start + F.length(pair["found"])
-        before = F.lower(F.right(pair["piece"], F.lit(NEAR)))
-        score = F.lit(0.6) + F.when(before.rlike(CONTEXT[kind]), 0.3).otherwise(0.0) - F.when(before.rlike(AGAINST), 0.3).otherwise(0.0)
+        before = F.lower(F.right(F.concat(F.lit(" "), pair["piece"]), F.lit(NEAR + 1)))
+        score = F.lit(0.6) + F.when(before.rlike(_word(CONTEXT[kind])), 0.3).otherwise(0.0) - F.when(before.rlike(against), 0.3).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), score.alias("score"))
         good = pair["found"].isNotNull() & _confirmed(kind, pair["found"])
         return F.struct(F.coalesce(end, state["at"]).alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
@@ -87,7 +103,7 @@ def find_pii(docs: DataFrame, text: str = "text", least_score: float = 0.5) -> D
 
     ``rank`` is the place of the kind in ``KINDS``. Emails, addresses, cards and phone
     numbers always stay, whatever their score; account codes need
-    ``least_score``, so a word against them nearby drops them. Spans are ordered by start, then kind, and different kinds
+    ``least_score``, so a word against them directly before drops them, as in "invoice" and then the code. Spans are ordered by start, then kind, and different kinds
     may overlap. Null and empty texts have none; equal rows get equal spans.
     """
     name, *found = fresh_names(docs, "pii", *[f"found_{k}" for k in KINDS])

@@ -35,6 +35,15 @@ def test_context_words_speak_against_an_account_code(spark):
     assert scores[1][0] > scores[3][0] and scores[2] == [] and scores[4] == []
 
 
+def test_account_codes_end_at_their_length_and_stay_near_other_words(spark):
+    """Published example codes in made-up sentences."""
+    codes = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"{c} BIC ABCDEFGH" for c in codes] + [f"Please pay invoice 4711 to {c}" for c in codes] + [f"for the party {c}" for c in codes] + [" and ".join(codes), " ".join(codes)]
+    found = pii.find_pii(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    spans = {r.text: [r.text[s["start"] : s["end"]] for s in r.pii if s["rank"] == 4] for r in found}
+    assert [spans[t] for t in texts] == [[c] for c in codes] * 3 + [codes] * 2
+
+
 def test_measures_equal_brute_force(odd_docs):
     for row in quality.judge(odd_docs).collect():
         m = row["measures_"]
