@@ -3,7 +3,7 @@
 Every page is cut into its block elements. The source of each element's subtree is hashed, and Spark
 counts on how many different pages of a host each subtree stands. Subtrees that recur on many pages are
 the site's template and are deleted, together with parts whose markup names them as menus, adverts,
-comments and the like. Paragraphs and headings that the page itself marks as its article always stay: a
+comments and the like. Such a name never deletes what stands around the article itself. Paragraphs and headings that the page itself marks as its article always stay: a
 popular quote isn't a template.
 """
 
@@ -50,20 +50,38 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 
 
 class _Element:
-    __slots__ = ("tag", "up", "start", "end", "named", "inside")
+    __slots__ = ("tag", "up", "start", "end", "never", "named", "inside", "own")
 
-    def __init__(self, tag: str, up: _Element | None, start: int, named: bool):
+    def __init__(self, tag: str, up: _Element | None, start: int, named: bool, hidden: bool):
         self.tag, self.up, self.start, self.end = tag, up, start, -1
         self.inside = tag if tag in ("article", "main") else up.inside if up else ""
         header = tag == "header" and not (up and up.inside)
-        self.named = bool(up and up.named) or tag in NEVER or header or named
+        self.never = bool(up and up.never) or tag in NEVER or header or hidden
+        self.named, self.own = named, 0
 
 
 def _names_part(tag: str, attributes: str) -> bool:
     if tag in ("html", "body"):
         return False
     words = {w for names in _NAMES.findall(attributes) for w in re.split(r"[\s\"'_-]+", names.lower())} if "=" in attributes else set()
-    return bool(words & PARTS if tag not in ("article", "main") else words & {"comment", "comments", "reply", "related", "sponsored"}) or bool(_HIDDEN.search(attributes))
+    return bool(words & PARTS if tag not in ("article", "main") else words & {"comment", "comments", "reply", "related", "sponsored"})
+
+
+def _around_article(blocks: list[tuple[str, _Element | None]], elements: list[_Element]) -> set[_Element]:
+    """What stands around the article: the article or main element with the most text outside of named parts in it."""
+    found = [e for e in elements if e.tag in ("article", "main") and not e.never and not e.named]
+    if not found:
+        return set()
+    for raw, e in blocks:
+        size = len(raw.strip())
+        while size and e and not e.never and not e.named:
+            e.own += size
+            e = e.up
+    around, e = set(), max(found, key=lambda e: e.own).up
+    while e:
+        around.add(e)
+        e = e.up
+    return around
 
 
 def read_page(source: str) -> tuple[list[tuple[str, _Element | None]], list[_Element]]:
@@ -108,7 +126,7 @@ def read_page(source: str) -> tuple[list[tuple[str, _Element | None]], list[_Ele
             close(e.up, m.start())
         if tag in VOID:
             continue
-        here = _Element(tag, here, m.start(), _names_part(tag, m[3]))
+        here = _Element(tag, here, m.start(), _names_part(tag, m[3]), tag not in ("html", "body") and bool(_HIDDEN.search(m[3])))
         elements.append(here)
         if tag in RAW:
             ended = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
@@ -133,7 +151,8 @@ def _may_recur(e: _Element) -> bool:
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of the article, joined by empty lines. Without an article element, the main element counts, or else the page."""
     blocks, elements = read_page(source)
-    gone = {e for e in elements if e.named or (template and _may_recur(e) and subtree_hash(source, e) in template)}
+    around = _around_article(blocks, elements) if any(e.named for e in elements) else set()
+    gone = {e for e in elements if e.never or (e.named and e not in around) or (template and _may_recur(e) and subtree_hash(source, e) in template)}
     kept = []
     for raw, at in blocks:
         e = at

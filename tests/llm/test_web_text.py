@@ -24,6 +24,13 @@ def test_page_parts():
     assert web_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_class_names_around_the_article_do_not_delete_it():
+    for name in ("content has-sidebar", "no-comments", "widget"):
+        assert web_text.main_text(f"<div class='{name}'><article><p>The article</p><div class=share>No</div></article></div><div class=sidebar><article>No</article></div>") == "The article"
+        assert web_text.main_text(f"<div class='{name}'><main><p>The article</p></main></div>") == "The article"
+    assert web_text.main_text("<main><p>The long article</p><div class=sidebar><article>No</article></div></main>") == "The long article"
+
+
 def test_recurring_subtrees_go(spark, tmp_path):
     """Unmarked boxes that stand on every page of one host only are template there; repeated articles stay."""
     box, quote = "<div><p>Read our magazine</p></div>", "<p>A popular quote</p>"
