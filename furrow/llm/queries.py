@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontamination, language, mixing, near_duplicates, pii, quality, repeats, scoring, sharding, web_text
+from furrow.llm import decontamination, language, mixing, near_duplicates, pii, quality, repeats, scoring, sharding, token_alignment, url_rules, web_text
 from furrow.llm.frames import text_bytes
 
+#: Where pages may come from: host, start of the path, decision.
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select(*columns)
@@ -95,3 +102,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the strings of 200 bytes that occur again anywhere."""
     return repeats.remove_repeats(_documents(spark, folder, "doc_id", "text")).drop("kept")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its url and for its other addresses."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    judged = url_rules.judge_pages(pages.select("page_id", "url"), url_rules.page_links(pages), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def linked_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual their pairs are in the corpus.
+
+    ``tokenizers`` is the folder of the vocabulary files; by default the one named by the variable ``TOKENIZER_DIR``.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model")
+    return token_alignment.align_tokenizers(_documents(spark, folder, "doc_id", "text"), *files)
