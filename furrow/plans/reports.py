@@ -18,6 +18,7 @@ from ..operators.envelope import conform_feed
 from ..operators.marts import area_movement as movement
 from ..operators.marts import daily_activity, duplicate_geometry_flags, history_versions, kpi_long, recency_flags
 from ..operators.merge import reduce_changes
+from ..operators.overlaps import measure_overlaps
 from ..operators.reconcile import reconcile_three_sources, reconcile_two_sources, typed_view
 from ..operators.warehouse import backfill_from_lookup, operation_counts as count_operations
 from ..session import run_folder
@@ -120,6 +121,12 @@ def duplicate_boundary_flags(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_geometry_flags(feed_state(spark, root, feeds.FIELDS))
 
 
+def field_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hectares of each live field's boundary, and of its part inside other fields' boundaries."""
+    fields = feed_state(spark, root, feeds.FIELDS).filter("not is_deleted")
+    return measure_overlaps(fields, run_folder(spark, "field-overlaps"))
+
+
 def _field_versions(spark: SparkSession, root: str) -> DataFrame:
     conformed = conform_feed(feed_raw(spark, root, feeds.FIELDS), feeds.FIELDS)
     return history_versions(conformed, "fieldId", keep=("fieldName", "farmId", "fieldSize", "countryId"))
