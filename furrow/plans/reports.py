@@ -19,6 +19,7 @@ from ..operators.marts import area_movement as movement
 from ..operators.marts import daily_activity, duplicate_geometry_flags, history_versions, kpi_long, recency_flags
 from ..operators.merge import reduce_changes
 from ..operators.overlaps import measure_overlaps
+from ..operators.snapshots import active_spans, crop_area, month_span, monthly_crops, monthly_fields, monthly_versions
 from ..operators.reconcile import reconcile_three_sources, reconcile_two_sources, typed_view
 from ..operators.warehouse import backfill_from_lookup, operation_counts as count_operations
 from ..session import run_folder
@@ -142,6 +143,21 @@ def area_movement(spark: SparkSession, root: str) -> DataFrame:
     return movement(_field_versions(spark, root), "fieldId", "fieldSize", "countryId").withColumnRenamed("grp", "countryId")
 
 
+def _monthly_fields(spark: SparkSession, root: str) -> DataFrame:
+    fields, seasons = (conform_feed(feed_raw(spark, root, feed), feed) for feed in (feeds.FIELDS, feeds.SEASONS))
+    span = month_span(fields) or (1, 0)  # without a dated event no month is reported
+    return monthly_fields(
+        monthly_versions(fields, feeds.FIELDS, span, ("userId", "countryId", "fieldSize", "fieldSizeUOMId", "feature")),
+        monthly_crops(monthly_versions(seasons, feeds.SEASONS, span, ("fieldId", "startDate", "cropType"))),
+        active_spans(_activity_rows(spark, root)),
+    )
+
+
+def monthly_crop_area(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and hectares by month start, country and crop, with those that have a boundary and an active user."""
+    return crop_area(_monthly_fields(spark, root))
+
+
 def kpi_long_format(spark: SparkSession, root: str) -> DataFrame:
     """Per-field agronomic KPIs as long (field, kpi, value) rows.
 

@@ -382,3 +382,49 @@ SELECT DISTINCT trialId, kind, targetId FROM (
   SELECT _id."$oid", 'results', unnest(results)."$oid" FROM trial_documents
 ) t WHERE targetId IS NOT NULL
 """
+
+
+def _latest_by(month_rows: str, key: str, deleted: str) -> str:
+    """Latest undeleted row of each key at each month start, worked out for every month on its own."""
+    return f"""
+  SELECT * FROM (
+    SELECT m.snapshot_date, e.* FROM months m JOIN ({month_rows}) e ON e.ts IS NULL OR e.ts <= m.snapshot_date
+    QUALIFY row_number() OVER (PARTITION BY m.snapshot_date, {key} ORDER BY ts DESC NULLS LAST, eventType = '{deleted}' DESC, eventId DESC) = 1
+  ) l WHERE eventType <> '{deleted}'"""
+
+
+_FIELD_ROWS = f"""SELECT data.*, eventType, eventId, {event_time_sql()} AS ts FROM field_events
+  WHERE eventType IN ('FieldAdded', 'FieldUpdated', 'FieldDeleted') AND data.fieldId IS NOT NULL AND data.fieldId <> ''"""
+_SEASON_ROWS = f"""SELECT data.id AS id, coalesce(data.fieldId, data.field.fieldId) AS fieldId, data.cropType AS cropType, data.startDate AS startDate,
+    eventType, eventId, {event_time_sql()} AS ts FROM season_events
+  WHERE eventType IN ('SeasonCreated', 'SeasonUpdated', 'SeasonDeleted') AND data.id IS NOT NULL AND data.id <> ''"""
+
+MONTHLY_CROP_AREA_SQL = f"""
+WITH bounds AS (SELECT min(ts) AS lo, max(ts) AS hi FROM ({_FIELD_ROWS}) f),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', lo - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH,
+                                date_trunc('month', hi - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS snapshot_date
+  FROM bounds
+),
+fields AS ({_latest_by(_FIELD_ROWS, "fieldId", "FieldDeleted")}),
+seasons AS ({_latest_by(_SEASON_ROWS, "id", "SeasonDeleted")}),
+crops AS (
+  SELECT snapshot_date, fieldId, cropType FROM seasons WHERE TRY_CAST(startDate AS DATE) <= snapshot_date
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, fieldId ORDER BY startDate DESC, id DESC) = 1
+),
+active AS (
+  SELECT DISTINCT m.snapshot_date, userId FROM months m JOIN ({ACTIVITY_ROWS}) a
+  ON event_time <= m.snapshot_date AND event_time >= m.snapshot_date - INTERVAL 12 MONTH
+),
+sized AS (
+  SELECT f.snapshot_date, f.countryId, c.cropType, a.userId IS NOT NULL AS is_active,
+         f.feature IS NOT NULL AND f.feature NOT IN ('', '*****') AS has_boundary,
+         CASE WHEN f.fieldSize IS NULL OR isnan(f.fieldSize) THEN 0 ELSE f.fieldSize END
+           * CASE WHEN lower(f.fieldSizeUOMId) = 'ac' THEN 0.40468564224::DOUBLE ELSE 1 END AS ha
+  FROM fields f LEFT JOIN crops c USING (snapshot_date, fieldId) LEFT JOIN active a ON a.snapshot_date = f.snapshot_date AND a.userId = f.userId
+)
+SELECT CAST(snapshot_date AS DATE) AS snapshot_date, countryId, cropType,
+       count(*) AS fields, count_if(has_boundary)::BIGINT AS boundary_fields, count_if(is_active)::BIGINT AS active_fields,
+       sum(ha) AS hectares, coalesce(sum(ha) FILTER (has_boundary), 0) AS boundary_hectares, coalesce(sum(ha) FILTER (is_active), 0) AS active_hectares
+FROM sized GROUP BY snapshot_date, countryId, cropType
+"""

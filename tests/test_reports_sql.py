@@ -56,6 +56,7 @@ MORE = [
     ("scan_as_of", "furrow.plans.reports", "scan_as_of", "SCAN_AS_OF_SQL"),
     ("scan_changes", "furrow.plans.reports", "scan_changes", "SCAN_CHANGES_SQL"),
     ("field_history_versions", "furrow.plans.reports", "field_history_versions", "FIELD_HISTORY_SQL"),
+    ("monthly_crop_area", "furrow.plans.reports", "monthly_crop_area", "MONTHLY_CROP_AREA_SQL"),
     ("open_erasure_requests", "furrow.plans.erasure", "open_erasure_requests", "OPEN_REQUESTS_SQL"),
     ("record_lineage", "furrow.plans.erasure", "record_lineage", "LINEAGE_SQL"),
     ("pending_erasures", "furrow.plans.erasure", "pending_erasures", "PENDING_ERASURES_SQL"),
