@@ -7,6 +7,9 @@ load, and returns the written table.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ from ..functions.time import landing_day
 from ..operators import curate as presets
 from ..operators.curate import CurationSpec, curate
 from ..operators.merge import merge_if_newer as merge_newer
-from ..operators.warehouse import audit_row, check_row_counts as require_equal_counts, row_counts
+from ..operators.warehouse import RowCountMismatch, audit_row, row_counts
 from ..session import run_folder
 from ..sources import warehouse
+from ..sources.parted_table import Merge, merge_into_parts, read_parts, stage_rows
 from ..specs import FeedSpec
 from .common import NOW, RUN_ID, SPLIT_DAY
 from .conformed import feed_raw, feed_state
@@ -100,53 +104,46 @@ def _split_curated_fields(spark: SparkSession, root: str) -> tuple[DataFrame, Da
 def load_to_warehouse(
     spark: SparkSession,
     source: DataFrame,
-    target_table: str,
+    target: str,
     key: str,
-    order: str,
     folder: str,
     run_id: str,
-    load_time,
-    merge=merge_newer,
+    load_time: dt.datetime,
+    staged_wins_ties: bool = False,
     audit_folder: str | None = None,
-) -> dict:
-    """Stage, check counts, merge (newer wins and the target keeps ties, unless ``merge`` says otherwise), publish, audit.
+) -> tuple[int, Merge]:
+    """Stage rows, stop if any are missing, merge them into the warehouse table at ``target`` and append an audit row.
 
-    The merged table is written as a complete new version and the catalog is
-    pointed at it in one step, so the merge is atomic per table.
+    A staged row replaces a stored one if it is newer, at equal times only with ``staged_wins_ties``. Returns the number of staged rows and
+    what the merge changed.
     """
-    staged_path = f"{folder}/staging/{target_table.replace('.', '_')}"
-    source.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    counts = require_equal_counts(source, staged)
-    target = spark.table(target_table)
-    merged = merge(target, staged.select(*target.columns), key, order)
-    warehouse.publish_table(spark, merged, target_table, f"{folder}/tables/{target_table.replace('.', '_')}")
-    target_count = spark.table(target_table).count()
-    audit = audit_row(spark, target_table.split(".")[-1], counts["staged_count"], target_count, load_time, run_id)
-    audit_folder = audit_folder or f"{folder}/audit"
-    warehouse.append_rows(audit, audit_folder)
-    return {"source_count": counts["source_count"], "target_count": target_count, "audit": audit_folder}
-
-
-def _load_fields(spark: SparkSession, root: str) -> tuple[str, dict]:
+    staged, source_count = stage_rows(source, f"{folder}/staging/{uuid.uuid4().hex[:12]}")
+    staged_count = staged.count()
+    if staged_count != source_count:
+        raise RowCountMismatch(f"staged {staged_count} rows, source has {source_count}")
+    merged = merge_into_parts(spark, staged, target, key, "dateTimeOccurred", staged_wins_ties)
+    audit = audit_row(spark, target.rstrip("/").rsplit("/", 1)[-1], staged_count, merged.rows, load_time, run_id)
+    warehouse.append_rows(audit, audit_folder or f"{folder}/audit")
+    return staged_count, merged
+
+
+def _load_fields(spark: SparkSession, root: str) -> str:
+    """Load the fields landed before the split day, then the later ones; return the folder of the run."""
     folder = run_folder(spark, "warehouse")
-    table_name = f"wh_{folder.rsplit('-', 1)[-1]}.fields"
     target, staged = _split_curated_fields(spark, root)
-    warehouse.publish_table(spark, target, table_name, f"{folder}/tables/initial")
-    summary = load_to_warehouse(spark, staged, table_name, "fieldId", "dateTimeOccurred", folder, RUN_ID, NOW)
-    return table_name, summary
+    merge_into_parts(spark, stage_rows(target, f"{folder}/staging/initial")[0], f"{folder}/warehouse/fields", "fieldId", "dateTimeOccurred")
+    load_to_warehouse(spark, staged, f"{folder}/warehouse/fields", "fieldId", folder, RUN_ID, NOW)
+    return folder
 
 
 def load_fields_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse field table after merging staged curated fields (newer wins, target keeps ties)."""
-    table_name, _ = _load_fields(spark, root)
-    return spark.table(table_name)
+    return read_parts(spark, f"{_load_fields(spark, root)}/warehouse/fields")
 
 
 def audit_load(spark: SparkSession, root: str) -> DataFrame:
     """The audit row appended by the field load."""
-    _, summary = _load_fields(spark, root)
-    return spark.read.parquet(summary["audit"]).select("table_name", "source_count", "target_count", "load_time", "run_id")
+    return spark.read.parquet(f"{_load_fields(spark, root)}/audit").select("table_name", "source_count", "target_count", "load_time", "run_id")
 
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
