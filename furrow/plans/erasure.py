@@ -101,7 +101,11 @@ def expand_map_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_maps(spark: SparkSession, root: str, extracted: Attachments) -> DataFrame:
-    state = migrated(spark, _raw(root), feeds.MIGRATED_MAPS)
+    return locate_maps(migrated(spark, _raw(root), feeds.MIGRATED_MAPS), extracted)
+
+
+def locate_maps(state: DataFrame, extracted: Attachments) -> DataFrame:
+    """Conformed map records curated, with the location and size of each one's extracted file."""
     return attachments.validate_attachments(curate(state, presets.MIGRATED_MAPS), extracted.members, OUT_ROOT)
 
 
@@ -332,7 +336,7 @@ def run_erasure_workflow(
     )
     members.write.mode("overwrite").parquet(f"{storage}/_members")
     extracted = Attachments(spark.read.parquet(f"{storage}/_members"), storage)
-    maps = attachments.validate_attachments(curate(conformed_state(raw(feeds.MIGRATED_MAPS), feeds.MIGRATED_MAPS), presets.MIGRATED_MAPS), extracted.members, OUT_ROOT)
+    maps = locate_maps(conformed_state(raw(feeds.MIGRATED_MAPS), feeds.MIGRATED_MAPS), extracted)
 
     long = erasure.cascade_long(
         in_progress,

@@ -428,3 +428,29 @@ SELECT CAST(snapshot_date AS DATE) AS snapshot_date, countryId, cropType,
        sum(ha) AS hectares, coalesce(sum(ha) FILTER (has_boundary), 0) AS boundary_hectares, coalesce(sum(ha) FILTER (is_active), 0) AS active_hectares
 FROM sized GROUP BY snapshot_date, countryId, cropType
 """
+
+
+def _refreshed(name: str, events: str, feed, key: str = "", floor: bool = True) -> str:
+    """What the rows landed in or after 2024 change in one warehouse table."""
+    key = key or feed.key
+    dated = "created_at >= '2022-09-05'" if floor else "true"
+    side = lambda when: f"SELECT {key} AS k, coalesce(dateTimeOccurred, TIMESTAMP '0001-01-01') AS t FROM ({feed_state_sql(feed, _rows(events, when))}) s WHERE {dated}"
+    return f"""
+SELECT '{name}' AS table_name, count(n.k) AS source_count, count(*) FILTER (o.k IS NULL) AS inserted,
+       count(*) FILTER (n.t > o.t) AS replaced, count(*) AS target_count
+FROM ({side(f"{COMMIT} < 20240101")}) o FULL JOIN ({side(f"{COMMIT} >= 20240101")}) n ON o.k = n.k"""
+
+
+REFRESH_WAREHOUSE_SQL = " UNION ALL ".join([
+    _refreshed("users", "user_events", feeds.USERS),
+    _refreshed("farms", "farm_events", feeds.FARMS),
+    _refreshed("fields", "field_events", feeds.FIELDS),
+    _refreshed("seasons", "season_events", feeds.SEASONS),
+    _refreshed("migrated_users", "migrated_events", feeds.MIGRATED_USERS),
+    _refreshed("migrated_farms", "migrated_events", feeds.MIGRATED_FARMS),
+    _refreshed("migrated_fields", "migrated_events", feeds.MIGRATED_FIELDS),
+    _refreshed("migrated_seasons", "migrated_events", feeds.MIGRATED_SEASONS),
+    _refreshed("migrated_maps", "migrated_events", feeds.MIGRATED_MAPS),
+    _refreshed("vegetation_index", "analysis_events", feeds.VEGETATION_INDEX, floor=False),
+    _refreshed("soil_results", "analysis_events", feeds.SOIL_RESULTS, floor=False),
+])

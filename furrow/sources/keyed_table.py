@@ -28,12 +28,12 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def for_partitioned_write(df: DataFrame, partition: str = PARTITION) -> DataFrame:
-    """Bring the rows of a partition value together before a write.
+    """Deal rows over the session's shuffle partitions in order of ``partition``.
 
-    Adaptive execution splits a day that is too large for one task and joins
-    small ones; ``MAX_RECORDS_PER_FILE`` bounds the file size.
+    Each task then writes a few neighbouring days, and a day with many rows is split over several tasks.
     """
-    return df.hint("rebalance", F.col(partition))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, F.col(partition), F.xxhash64(*[c for c in df.columns if c != partition]))
 
 
 def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None, partition: str = PARTITION) -> DataFrame:

@@ -101,9 +101,14 @@ def test_archives_expand_once_and_skip_unsafe_members(spark):
     with open(f"{storage}/map-extracted/C1/map/m1/a.pdf", "rb") as f:
         assert f.read() == b"12345"
     maps = spark.createDataFrame([("a.pdf", "raw-map-uploads/C1/map/m1.zip"), ("b.txt", "raw-map-uploads/C1/map/m1.zip"), ("a.pdf", None)], "mapFile string, sourceFile_name string")
-    files = spark.createDataFrame([(m.path, m.size) for m in members], "path string, size bigint")
+    files = spark.createDataFrame(members)
     checked = sorted((r.mapFile, r.sourceFile_name or "", r.fileLocation, r.fileSize) for r in validate_attachments(maps, files).collect())
     assert checked == [("a.pdf", "", "", 0), ("a.pdf", "raw-map-uploads/C1/map/m1.zip", "map-extracted/C1/map/m1/a.pdf", 5), ("b.txt", "raw-map-uploads/C1/map/m1.zip", "", 0)]
+    # A file of that name at the same path but from another archive isn't the map's.
+    deeper = spark.createDataFrame([("up/raw-map-uploads/C1/map/m1.zip", "a.pdf", "map-extracted/C1/map/m1/a.pdf", 5)], files.schema)
+    assert {r.fileSize for r in validate_attachments(maps, deeper).collect()} == {0}
+    deep_map = spark.createDataFrame([("a.pdf", "up/raw-map-uploads/C1/map/m1.zip")], maps.schema)
+    assert [r.fileLocation for r in validate_attachments(deep_map, deeper).collect()] == ["map-extracted/C1/map/m1/a.pdf"]
     assert not safe_member("../x") and not safe_member("/x") and safe_member("dir/x")
 
 
