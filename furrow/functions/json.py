@@ -1,9 +1,10 @@
 """JSON cleaning expressions for text columns.
 
-``try_parse_json`` stops after the first value, so ``12 abc`` would pass. A
+Parsers stop after the first value, so ``12 abc`` would pass. A
 strict check wraps the text as ``[text,"<end marker>"]``: only a text that is
 exactly one JSON value (white space around it allowed) parses into a
-two-element array that ends with the marker. Everything stays JVM-side.
+two-element array that ends with the marker. Valid text is kept as written, so
+long numbers and repeated names lose nothing. Everything stays JVM-side.
 """
 
 from __future__ import annotations
@@ -21,34 +22,33 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+#: Spark's JSON reader accepts these by default; JSON doesn't.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_strict_json(c: str | Column) -> Column:
     """True when the whole text is one JSON value; false otherwise; null for null."""
     text = _col(c)
-    w = _wrapped(text)
-    ok = (F.variant_get(w, "$[1]", "string") == F.lit(END_MARKER)) & F.variant_get(w, "$[2]", "variant").isNull()
-    return F.when(text.isNotNull(), F.coalesce(ok, F.lit(False)))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')), "array<string>", STRICT)
+    return F.when(text.isNotNull(), F.coalesce((F.size(values) == 2) & (values[1] == END_MARKER), F.lit(False)))
 
 
 def strict_json_variant(c: str | Column) -> Column:
     """The parsed value of text that is exactly one JSON value, else null."""
     text = _col(c)
-    w = _wrapped(text)
-    return F.when(is_strict_json(text), F.variant_get(w, "$[0]", "variant"))
+    return F.when(is_strict_json(text), F.try_parse_json(text))
 
 
-def json_or_string(c: str | Column) -> Column:
-    """Semi-structured value: parsed JSON when valid, else the text as a JSON string."""
+def strict_json_text(c: str | Column) -> Column:
+    """Text that is exactly one JSON value, without white space around it, else null."""
     text = _col(c)
-    return F.when(is_strict_json(text), strict_json_variant(text)).otherwise(text.cast("variant"))
+    return F.when(is_strict_json(text), F.trim(text, F.lit(" \t\r\n")))
 
 
 def ensure_json_text(c: str | Column) -> Column:
-    """Valid JSON re-serialised; any other text written as a JSON string; null stays null."""
-    return F.to_json(json_or_string(c))
+    """Valid JSON as it is; any other text written as a JSON string; null stays null."""
+    text = _col(c)
+    return F.coalesce(strict_json_text(text), F.to_json(text.cast("variant")))
 
 
 def default_masked_json(c: str | Column, mask: str = MASK, default: str = "{}") -> Column:
@@ -76,8 +76,8 @@ def repair_literal_text(c: str | Column, booleans: bool) -> Column:
 
 
 def repaired_json_text(c: str | Column, booleans: bool) -> Column:
-    """Repair then parse strictly; the parsed value as JSON text, or null."""
-    return F.to_json(strict_json_variant(repair_literal_text(c, booleans)))
+    """The repaired text if it is valid JSON, or null."""
+    return strict_json_text(repair_literal_text(c, booleans))
 
 
 def nested_json_text(c: str | Column) -> Column:

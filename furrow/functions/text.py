@@ -26,12 +26,6 @@ def text_boolean(c: str | Column) -> Column:
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False)).otherwise(F.lit(None).cast("boolean"))
 
 
-def lower_text_boolean(c: str | Column) -> Column:
-    """Only lower-case ``true`` / ``false`` give booleans; other text gives null."""
-    text = _col(c)
-    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False)).otherwise(F.lit(None).cast("boolean"))
-
-
 def digit_flag_words(c: str | Column) -> Column:
     """``0`` becomes ``false`` and ``1`` becomes ``true``; other values unchanged."""
     text = _col(c)

@@ -33,20 +33,14 @@ def event_time(c: str | Column) -> Column:
     wall = F.regexp_extract(text, BROWSER_TIME, 1)
     offset = F.regexp_extract(text, BROWSER_TIME, 2)
     browser = F.when(wall != "", F.try_to_timestamp(F.concat(wall, F.lit(" "), offset), F.lit(BROWSER_PATTERN)))
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_WITH_MILLIS)),
-        F.try_to_timestamp(text, F.lit(ISO_WITHOUT_MILLIS)),
-        browser,
-    )
+    return F.coalesce(iso_utc_time(text), browser)
 
 
 def iso_utc_time(c: str | Column) -> Column:
-    """Parse ISO text only (``...T...[.SSS]Z``); anything else gives null."""
+    """Parse ISO text only (``...T...[.SSS]Z``); anything else, other offsets included, gives null."""
     text = _col(c)
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_WITH_MILLIS)),
-        F.try_to_timestamp(text, F.lit(ISO_WITHOUT_MILLIS)),
-    )
+    parsed = F.coalesce(F.try_to_timestamp(text, F.lit(ISO_WITH_MILLIS)), F.try_to_timestamp(text, F.lit(ISO_WITHOUT_MILLIS)))
+    return F.when(text.endswith("Z"), parsed)
 
 
 def utc_date_text(ts: str | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import default_masked_json as masked_default
-from ..functions.json import ensure_json_text, is_strict_json, json_or_string, repaired_json_text
+from ..functions.json import ensure_json_text, is_strict_json, repaired_json_text
 from .common import table
 
 
@@ -23,10 +23,10 @@ def default_masked_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_json_or_keep(spark: SparkSession, root: str) -> DataFrame:
-    """Recommendation text as a semi-structured value: parsed JSON, or the text as a string."""
+    """Recommendation text as JSON: valid JSON as it is, other text as a JSON string."""
     ev = table(spark, root, "analysis_events")
     text = F.col("data.recommendation")
-    return ev.select("eventId", is_strict_json(text).alias("is_json"), F.to_json(json_or_string(text)).alias("value_json"))
+    return ev.select("eventId", is_strict_json(text).alias("is_json"), ensure_json_text(text).alias("value_json"))
 
 
 def repair_literal_json(spark: SparkSession, root: str) -> DataFrame:

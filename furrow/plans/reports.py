@@ -220,9 +220,8 @@ def normalize_booleans(spark: SparkSession, root: str) -> DataFrame:
 
 def poll_account_changes(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Account profiles changed after the last mark, with the next mark stored."""
-    marks = f"{run_folder(spark, 'poll')}/marks"
-    rows, _ = poll_changes(table(spark, root, "account_profiles"), ["updated_at", "created_at"], since, marks)
-    return rows
+    folder = run_folder(spark, "poll")
+    return poll_changes(table(spark, root, "account_profiles"), ["updated_at", "created_at"], since, f"{folder}/changed", f"{folder}/marks")
 
 
 def query_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Incremental polling of account sources by a timestamp mark.
 
 The mark of a row is the first non-null of its timestamp columns. A poll
-returns the rows whose mark is strictly after the stored mark and stores the
-greatest returned mark for the next poll (unchanged when nothing is new).
+writes the rows whose mark is strictly after the stored mark and then stores the
+greatest of their marks for the next poll (unchanged when nothing is new). A poll that fails
+before its rows are written leaves the mark, so the next one finds them again.
 Against a database the same filter is sent through JDBC, so only new rows
 travel.
 """
@@ -26,16 +27,15 @@ def read_mark(spark: SparkSession, marks: str, default: dt.datetime) -> dt.datet
     return row["m"] if row["m"] is not None else default
 
 
-def poll_changes(df: DataFrame, ts_cols: Sequence[str], since: dt.datetime, marks: str) -> tuple[DataFrame, dt.datetime]:
-    """Rows changed after ``since`` plus their mark; store and return the next mark."""
-    mark = F.coalesce(*[F.col(c) for c in ts_cols])
-    rows = df.withColumn("mark", mark).filter(F.col("mark") > F.lit(since))
-    rows.persist()
-    top = rows.agg(F.max("mark").alias("m")).first()["m"]
-    next_mark = top if top is not None else since
+def poll_changes(df: DataFrame, ts_cols: Sequence[str], since: dt.datetime, target: str, marks: str) -> DataFrame:
+    """Write the rows changed after ``since``, with their mark, to ``target``; store the next mark; return the rows."""
     spark = df.sparkSession
-    spark.createDataFrame([(next_mark,)], "mark timestamp").write.mode("append").parquet(marks)
-    return rows, next_mark
+    changed = df.withColumn("mark", F.coalesce(*[F.col(c) for c in ts_cols])).filter(F.col("mark") > F.lit(since))
+    changed.write.parquet(target)
+    rows = spark.read.schema(changed.schema).parquet(target)
+    top = rows.agg(F.max("mark")).first()[0]
+    spark.createDataFrame([(since if top is None else top,)], "mark timestamp").write.mode("append").parquet(marks)
+    return rows
 
 
 def changes_sql(table: str, ts_cols: Sequence[str], since: dt.datetime) -> str:
@@ -49,11 +49,12 @@ def poll_jdbc(
     url: str,
     table: str,
     ts_cols: Sequence[str],
+    target: str,
     marks: str,
     default: dt.datetime,
     properties: dict | None = None,
-) -> tuple[DataFrame, dt.datetime]:
+) -> DataFrame:
     """Poll a database table through JDBC. The database itself runs the mark filter, so only new rows travel."""
     since = read_mark(spark, marks, default)
     df = spark.read.format("jdbc").options(**(properties or {})).options(url=url, query=changes_sql(table, ts_cols, since)).load()
-    return poll_changes(df, ts_cols, since, marks)
+    return poll_changes(df, ts_cols, since, target, marks)

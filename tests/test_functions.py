@@ -8,7 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from furrow.functions.json import default_masked_json, ensure_json_text, is_strict_json, json_or_string, repaired_json_text
+from furrow.functions.json import default_masked_json, ensure_json_text, is_strict_json, repaired_json_text, strict_json_variant
 from furrow.functions.keys import child_id, composite_key, content_uuid
 from furrow.functions.text import digit_flag_words, nullify_tokens, text_boolean
 from furrow.functions.time import batch_id, event_time, landing_day
@@ -47,9 +47,15 @@ def test_ensure_json_keeps_json_and_wraps_text(spark):
             assert json.loads(got) == text
 
 
-def test_json_or_string_value(spark):
-    out = one_col(spark, ['{"b": 2, "a": [1.5]}', "plain 'quoted' words"], lambda c: F.to_json(json_or_string(c)))
-    assert json.loads(out[0]) == {"a": [1.5], "b": 2} and json.loads(out[1]) == "plain 'quoted' words"
+def test_json_keeps_numbers_and_names_as_written(spark):
+    texts = ["1e400", "1" * 50, '{"a": 1, "a": 2}', "NaN", "-Infinity", "01", '{"a": .5}', ' [1] ', '["\\u00e9"]', "\n"]
+    kept = ["1e400", "1" * 50, '{"a": 1, "a": 2}', '"NaN"', '"-Infinity"', '"01"', json.dumps('{"a": .5}'), "[1]", '["\\u00e9"]', '"\\n"']
+    assert one_col(spark, texts, ensure_json_text) == kept
+
+
+def test_strict_value_can_be_read_by_path(spark):
+    read = lambda c: F.try_variant_get(strict_json_variant(c), "$.b", "double")
+    assert one_col(spark, ['{"b": 2.5}', '{"b": 2.5} x', "{'b': 2.5}", None], read) == [2.5, None, None, None]
 
 
 def test_literal_repair(spark):
@@ -78,10 +84,11 @@ def test_event_times(spark):
     values = [
         "2024-01-01T10:00:00.123Z", "2024-01-01T10:00:00Z", "Mon Jan 01 2024 01:00:00 GMT+0300 (Moscow Standard Time)",
         "Sun Dec 31 2023 23:30:00 GMT-0100 (Azores Standard Time)", "2024-01-01", "garbage", None,
+        "2024-01-01T10:00:00+03", "2024-01-01T10:00:00.123+0330", "2024-01-01T10:00:00",
     ]
     assert one_col(spark, values, event_time) == [
         dt.datetime(2024, 1, 1, 10, 0, 0, 123000), dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2023, 12, 31, 22, 0),
-        dt.datetime(2024, 1, 1, 0, 30), None, None, None,
+        dt.datetime(2024, 1, 1, 0, 30), None, None, None, None, None, None,
     ]
 
 

@@ -6,12 +6,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.operators.documents import extract_links, nested_to_json
 from furrow.operators.erasure import verify_erasure, verify_files_gone
 from furrow.operators.warehouse import RowCountMismatch, check_row_counts
 from furrow.plans.erasure import write_responses
-from furrow.sources.accounts import changes_sql
+from furrow.session import run_folder
+from furrow.sources.accounts import changes_sql, poll_changes, read_mark
 
 
 def test_a_load_stops_on_a_count_mismatch(spark):
@@ -53,3 +55,15 @@ def test_single_ids_make_links_too(spark):
 def test_the_poll_filter_is_sent_as_sql():
     since = dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert changes_sql("accounts", ["updated", "created"], since) == "SELECT * FROM accounts WHERE coalesce(updated, created) > TIMESTAMP '2024-01-01 00:00:00.000000'"
+
+
+def test_a_poll_keeps_its_mark_until_the_rows_are_written(spark):
+    """Made-up accounts; the second poll starts from the mark of the first."""
+    folder, day = run_folder(spark, "test-poll"), lambda n: dt.datetime(2024, 1, n)
+    rows = spark.createDataFrame([("a", day(1), day(5)), ("b", day(4), None), ("c", day(9), day(2)), ("d", None, None)], "id string, created timestamp, updated timestamp")
+    poll = lambda df, target: {r.id: r.mark for r in poll_changes(df, ["updated", "created"], read_mark(spark, f"{folder}/marks", day(3)), f"{folder}/{target}", f"{folder}/marks").collect()}
+    with pytest.raises(Exception, match="made-up failure"):
+        poll(rows.withColumn("id", F.raise_error(F.lit("made-up failure")).cast("string")), "failed")
+    assert poll(rows, "first") == {"a": day(5), "b": day(4)}
+    assert poll(rows, "second") == {}
+    assert read_mark(spark, f"{folder}/marks", day(1)) == day(5)
