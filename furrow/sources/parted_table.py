@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -88,11 +88,11 @@ def _part(key: str, count: int) -> Column:
 
 
 def merge_into_parts(
-    spark: SparkSession, staged: DataFrame, root: str, key: str, order: str, staged_wins_ties: bool = False, rows_per_part: int = ROWS_PER_PART
+    spark: SparkSession, staged: DataFrame, root: str, key: str, order: str | Sequence[str], staged_wins_ties: bool = False, rows_per_part: int = ROWS_PER_PART
 ) -> Merge:
     """Insert new keys, and replace stored rows by staged ones with a later ``order``, whole rows at a time.
 
-    A null order is the oldest. At equal orders the stored row stays unless ``staged_wins_ties``. Of several staged rows of one key the
+    ``order`` names one column or several, compared in turn; a null is the oldest. At equal orders the stored row stays unless ``staged_wins_ties``. Of several staged rows of one key the
     latest counts. The first merge creates the table. Without a change nothing is written. ``staged`` is read
     several times, so it should be a written table.
     """
@@ -101,10 +101,11 @@ def merge_into_parts(
         parts = _Parts(max(1, math.ceil(staged.count() / rows_per_part)), staged.schema.jsonValue(), {})
         _publish(spark, root, parts)
     columns = T.StructType.fromJson(parts.schema).names
-    rows = latest_per_key(staged.select(*columns), key, [F.col(order)])
+    order = [order] if isinstance(order, str) else list(order)
+    rows = latest_per_key(staged.select(*columns), key, [F.col(c) for c in order])
     touched = [r[0] for r in staged.select(_part(key, parts.count)).distinct().collect()]
-    stored = _read(spark, root, parts, touched).select(F.col(key).alias("_key"), F.struct(F.col(order).alias("at")).alias("_stored"))
-    staged_order, stored_order = F.struct(F.col(order).alias("at")), F.col("_stored")  # structs put a null first
+    stored = _read(spark, root, parts, touched).select(F.col(key).alias("_key"), F.struct(*order).alias("_stored"))
+    staged_order, stored_order = F.struct(*order), F.col("_stored")  # structs put a null first
     later = staged_order >= stored_order if staged_wins_ties else staged_order > stored_order
     decided = rows.join(stored, F.col(key) == F.col("_key"), "left").filter(stored_order.isNull() | later)
     changes_path = f"{root}/_changes-{load}"
