@@ -1,26 +1,30 @@
 """Main text of web pages, without the template that a site repeats around it.
 
-Every page is cut into its block elements. The source of each element's subtree is hashed, and Spark
-counts on how many different pages of a host each subtree stands. Subtrees that recur on many pages are
+Every page is cut into its block elements. Each element's subtree is hashed, and Spark
+counts on how many different pages of a host each subtree stands. Subtrees that recur are
 the site's template and are deleted, together with parts whose markup names them as menus, adverts,
-comments and the like. Such a name never deletes what stands around the article itself. Paragraphs and headings that the page itself marks as its article always stay: a
-popular quote isn't a template.
+comments and the like. What holds most of a page's prose is its article and stays, whatever its
+class names and however often it recurs; so do paragraphs and headings that the page itself marks as its article: a
+popular quote isn't a template. Only the blocks of text travel between tasks, never the markup.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import partial
 from hashlib import blake2b
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import slices
-from furrow.llm.frames import fresh_names
+from furrow.llm.frames import fresh_names, materialize
 
 #: Elements that end the line of text before them.
 BLOCKS = frozenset(
@@ -44,61 +48,77 @@ PARTS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
     "masthead contentinfo complementary footer sidebar comment comments disqus respond reply replies cookie cookies consent gdpr notice notices alert popup modal "
     "overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations widget toolbar pagination pager search".split())
+#: Of these, the ones that name what readers wrote; size doesn't make that an article.
+REMARKS = frozenset("comment comments disqus respond reply replies".split())
+#: Words beside a part's name that say whether a page has the part, as in "has-sidebar".
+STATES = frozenset("has no with without is not enabled disabled".split())
+#: A block of so many words is prose and not a label or a link.
+PROSE_WORDS = 8
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NONE, _PART, _REMARK = range(3)
 
 
+@dataclass(eq=False, slots=True)
 class _Element:
-    __slots__ = ("tag", "up", "start", "end", "never", "named", "inside", "own")
-
-    def __init__(self, tag: str, up: _Element | None, start: int, named: bool, hidden: bool):
-        self.tag, self.up, self.start, self.end = tag, up, start, -1
-        self.inside = tag if tag in ("article", "main") else up.inside if up else ""
-        header = tag == "header" and not (up and up.inside)
-        self.never = bool(up and up.never) or tag in NEVER or header or hidden
-        self.named, self.own = named, 0
-
-
-def _names_part(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body"):
-        return False
-    words = {w for names in _NAMES.findall(attributes) for w in re.split(r"[\s\"'_-]+", names.lower())} if "=" in attributes else set()
-    return bool(words & PARTS if tag not in ("article", "main") else words & {"comment", "comments", "reply", "related", "sponsored"})
-
-
-def _around_article(blocks: list[tuple[str, _Element | None]], elements: list[_Element]) -> set[_Element]:
-    """What stands around the article: the article or main element with the most text outside of named parts in it."""
-    found = [e for e in elements if e.tag in ("article", "main") and not e.never and not e.named]
-    if not found:
-        return set()
-    for raw, e in blocks:
-        size = len(raw.strip())
-        while size and e and not e.never and not e.named:
-            e.own += size
-            e = e.up
-    around, e = set(), max(found, key=lambda e: e.own).up
-    while e:
-        around.add(e)
-        e = e.up
-    return around
+    tag: str
+    up: _Element | None
+    never: bool
+    doubt: int  # whether its markup speaks against it
+    number: int = -1  # place among the elements that may hold text
+    inner: object = field(default_factory=partial(blake2b, digest_size=8))
+
+
+@dataclass(slots=True)
+class Page:
+    """Blocks of clean text with the element each stands in. Elements, parents first, have a parent, a tag, a doubt and a subtree hash."""
+
+    blocks: list[tuple[str, int]]
+    elements: list[list]
 
 
-def read_page(source: str) -> tuple[list[tuple[str, _Element | None]], list[_Element]]:
-    """Blocks of raw text with the element each stands in, and all block elements."""
-    blocks, elements, text = [], [], []
+def _doubt(tag: str, attributes: str) -> int:
+    """What class names, roles and hiding say about an element."""
+    if tag in ("html", "body") or "=" not in attributes and "hidden" not in attributes.lower():
+        return _NONE
+    found, doubt = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}, _NONE
+    if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")):
+        doubt = _PART
+    for name in " ".join(found.get(a, "") for a in ("class", "id", "role")).split():
+        words = set(re.split("[_-]+", name))
+        if words & STATES:
+            continue
+        if words & REMARKS:
+            return _REMARK
+        if words & (PARTS if tag not in ("article", "main") else {"related", "sponsored"}):
+            doubt = _PART
+    return doubt
+
+
+def read_page(source: str) -> Page:
+    """Cut a page into blocks. Elements that never hold the article are left out with all that they hold."""
+    page, text = Page([], []), []
     here: _Element | None = None
     at = 0
 
     def end_block() -> None:
         if text:
-            blocks.append(("".join(text), here))
+            clean = " ".join(html.unescape("".join(text)).split())
             text.clear()
+            if clean and here:
+                here.inner.update(clean.encode("utf-8", "replace"))
+            if clean and not (here and here.never):
+                page.blocks.append((clean, here.number if here else -1))
 
-    def close(upto: _Element | None, end: int) -> None:
+    def close(upto: _Element | None) -> None:
         nonlocal here
         while here is not upto:
-            here.end, here = end, here.up
+            digest = here.inner.digest()
+            if here.number >= 0:
+                page.elements[here.number][3] = int.from_bytes(digest, "big", signed=True)
+            if here.up:
+                here.up.inner.update(digest)
+            here = here.up
 
     while m := _TAG.search(source, at):
         text.append(source[at : m.start()])
@@ -107,8 +127,10 @@ def read_page(source: str) -> tuple[list[tuple[str, _Element | None]], list[_Ele
             continue
         tag = m[2].lower()
         if tag not in BLOCKS:
-            if tag in ("br", "wbr", "img"):
-                text.append(" " if tag == "br" else "")
+            if tag == "br":
+                text.append(" ")
+            elif here and m[3]:
+                here.inner.update(m[3].encode("utf-8", "replace"))
             continue
         end_block()
         if m[1]:
@@ -116,91 +138,149 @@ def read_page(source: str) -> tuple[list[tuple[str, _Element | None]], list[_Ele
             while e and e.tag != tag:
                 e = e.up
             if e:
-                close(e.up, m.end())
+                close(e.up)
             continue
         shut, stop = CLOSES.get(tag, ({"p"}, {"button", "table"}))
         e = here
         while e and e.tag not in shut and e.tag not in stop:
             e = e.up
         if e and e.tag in shut:
-            close(e.up, m.start())
+            close(e.up)
         if tag in VOID:
             continue
-        here = _Element(tag, here, m.start(), _names_part(tag, m[3]), tag not in ("html", "body") and bool(_HIDDEN.search(m[3])))
-        elements.append(here)
         if tag in RAW:
             ended = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = ended.end() if ended else len(source)
-            close(here.up, at)
+            continue
+        never = bool(here and here.never) or tag in NEVER or (tag == "header" and not _marked(here))
+        here = _Element(tag, here, never, _doubt(tag, m[3]))
+        here.inner.update(" ".join(f"{tag} {m[3]}".split()).encode("utf-8", "replace"))
+        if not never:
+            here.number = len(page.elements)
+            page.elements.append([here.up.number if here.up else -1, tag, here.doubt, 0])
     text.append(source[at:])
     end_block()
-    close(None, len(source))
-    return blocks, elements
+    close(None)
+    return page
 
 
-def subtree_hash(source: str, e: _Element) -> int:
-    same = re.sub(r"<!--.*?-->|\s+", " ", source[e.start : e.end], flags=re.S)
-    return int.from_bytes(blake2b(same.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def _marked(e: _Element | None) -> bool:
+    while e and e.tag not in ("article", "main"):
+        e = e.up
+    return e is not None
 
 
-def _may_recur(e: _Element) -> bool:
-    """Whether the subtree may count as template: not whole pages, nor what the page marks as its article's own prose."""
-    return e.tag not in WHOLE and e.tag not in RAW and (e.tag not in PROSE or not e.inside)
+def recurring_candidates(page: Page) -> set[int]:
+    """Hashes of the subtrees that may count as template: not whole pages, nor what the page marks as its article's own prose."""
+    inside, found = [False] * len(page.elements), set()
+    for i, (up, tag, _, subtree) in enumerate(page.elements):
+        inside[i] = tag in ("article", "main") or (up >= 0 and inside[up])
+        if tag not in WHOLE and not (tag in PROSE and inside[i]):
+            found.add(subtree)
+    return found
+
+
+def choose_text(page: Page, template: frozenset[int] = frozenset()) -> str:
+    """Blocks of the article, joined by empty lines."""
+    elements, n = page.elements, len(page.elements)
+    size, prose = [0] * n, [0] * n
+    for text, e in page.blocks:
+        if e >= 0:
+            size[e] += len(text)
+            prose[e] += len(text) * (text.count(" ") >= PROSE_WORDS - 1)
+    all_prose = sum(len(text) for text, _ in page.blocks if text.count(" ") >= PROSE_WORDS - 1)
+    for i in range(n - 1, -1, -1):
+        up, _, doubt, _ = elements[i]
+        if up >= 0:
+            size[up] += size[i] * (doubt == _NONE)
+            prose[up] += prose[i]
+
+    # The largest article or main element that isn't a remark keeps what stands around it.
+    remark, around = [False] * n, set()
+    for i, (up, _, doubt, _) in enumerate(elements):
+        remark[i] = doubt == _REMARK or (up >= 0 and remark[up])
+    marked = [i for i, e in enumerate(elements) if e[1] in ("article", "main") and not e[2] and not remark[i]]
+    e = elements[max(marked, key=size.__getitem__)][0] if marked else -1
+    while e >= 0:
+        around.add(e)
+        e = elements[e][0]
+
+    gone, body, in_article, in_main, title = ([False] * n for _ in range(5))
+    may_recur = recurring_candidates(page) & template if template else ()
+    for i, (up, tag, doubt, subtree) in enumerate(elements):
+        most = 2 * prose[i] > all_prose
+        held = up >= 0 and body[up]
+        recurs = subtree in may_recur and not held
+        body[i] = held or (recurs and most)
+        named = doubt == _REMARK or (doubt == _PART and not most)
+        gone[i] = (up >= 0 and gone[up]) or (named and i not in around) or (recurs and not most)
+        in_article[i] = tag == "article" or (up >= 0 and in_article[up])
+        in_main[i] = tag == "main" or (up >= 0 and in_main[up])
+        title[i] = tag == "h1" or (up >= 0 and title[up])
+    kept = [(text, e) for text, e in page.blocks if e < 0 or not gone[e]]
+    article = sum(len(text) for text, e in kept if e >= 0 and in_article[e])
+    main = sum(len(text) for text, e in kept if e >= 0 and in_main[e] and not in_article[e] and not title[e])
+    if article and article >= main:
+        kept = [(text, e) for text, e in kept if e >= 0 and (in_article[e] or (in_main[e] and title[e]))]
+    elif main:
+        kept = [(text, e) for text, e in kept if e >= 0 and in_main[e]]
+    return "\n\n".join(text for text, _ in kept)
 
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
-    """Blocks of the article, joined by empty lines. Without an article element, the main element counts, or else the page."""
-    blocks, elements = read_page(source)
-    around = _around_article(blocks, elements) if any(e.named for e in elements) else set()
-    gone = {e for e in elements if e.never or (e.named and e not in around) or (template and _may_recur(e) and subtree_hash(source, e) in template)}
-    kept = []
-    for raw, at in blocks:
-        e = at
-        while e and e not in gone:
-            e = e.up
-        if not e and (clean := " ".join(html.unescape(raw).split())):
-            kept.append((clean, at.inside if at else ""))
-    for inside in ("article", "main"):
-        if any(i == inside for _, i in kept):
-            kept = [(t, i) for t, i in kept if i == inside]
-            break
-    return "\n\n".join(t for t, _ in kept)
+    """The article of one page, less the subtrees whose hashes are in ``template``."""
+    return choose_text(read_page(source), template)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _ in slices(batches, "html"):
         rows: list[list] = [[], [], []]
         for page, host, source in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
-            for h in {subtree_hash(source, e) for e in read_page(source)[1] if _may_recur(e)}:
-                for column, value in zip(rows, (page, host, h)):
+            for subtree in recurring_candidates(read_page(source)):
+                for column, value in zip(rows, (page, host, subtree)):
                     column.append(value)
         yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.int64())], ["page", "host", "subtree"])
 
 
-def _extract(batches: Iterator[pa.RecordBatch], source: str, template: str, text: str) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], source: str, packed: str) -> Iterator[pa.RecordBatch]:
+    """Replace the markup of each page by its blocks and elements in short form."""
+    zip_up = zstandard.ZstdCompressor(level=6).compress
     for batch, _ in slices(batches, source):
-        found = [main_text(s or "", frozenset(t or ())) for s, t in zip(batch.column(source).to_pylist(), batch.column(template).to_pylist())]
-        yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names if n not in (source, template)} | {text: pa.array(found, pa.string())})
+        pages = [read_page(s or "") for s in batch.column(source).to_pylist()]
+        short = [zip_up(json.dumps([p.blocks, p.elements], ensure_ascii=False, separators=(",", ":")).encode("utf-8", "surrogatepass")) for p in pages]
+        yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names if n != source} | {packed: pa.array(short, pa.binary())})
+
+
+def _choose(batches: Iterator[pa.RecordBatch], packed: str, template: str, text: str) -> Iterator[pa.RecordBatch]:
+    unzip = zstandard.ZstdDecompressor().decompress
+    for batch, _ in slices(batches, packed):
+        found = []
+        for short, subtrees in zip(batch.column(packed).to_pylist(), batch.column(template).to_pylist()):
+            found.append(choose_text(Page(*json.loads(unzip(short).decode("utf-8", "surrogatepass"))), frozenset(subtrees or ())))
+        yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names if n not in (packed, template)} | {text: pa.array(found, pa.string())})
+
+
+def _all_nullable(df: DataFrame):
+    shape = df.schema
+    for column in shape:
+        column.nullable = True
+    return shape
 
 
-def extract_main_text(pages: DataFrame, source: str = "html", url: str = "url", min_pages: int = 5, min_share: float = 0.02) -> DataFrame:
+def extract_main_text(pages: DataFrame, source: str = "html", url: str = "url", min_pages: int = 5) -> DataFrame:
     """The columns of ``pages`` but the source, plus ``text`` (renamed with an underscore if taken).
 
-    A subtree is template if it stands on at least ``min_pages`` different pages of its host, and on ``min_share`` of them. Equal
+    A subtree is template if it stands on at least ``min_pages`` different pages of its host, however many the host has. Equal
     pages count once and get equal texts. A null or empty source gives an empty text; a page without a readable host has no template; an empty
     table stays empty.
     """
-    text, page, template, of = fresh_names(pages, "text", "page_hash", "template", "of_page")
+    text, page, template, of, packed = fresh_names(pages, "text", "page_hash", "template", "of_page", "packed_page")
     host = F.lower(F.try_parse_url(F.trim(F.col(url)), F.lit("HOST")))
     named = pages.withColumn(page, F.unhex(F.md5(F.concat_ws("\n", F.coalesce(host, F.lit("")), F.col(source)))))
     readable = named.select(F.col(page).alias("page"), host.alias("host"), F.col(source).alias("html")).filter("host is not null and html is not null")
-    subtrees = readable.mapInArrow(_subtrees, "page binary, host string, subtree long")
-    per_host = readable.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    counted = subtrees.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-    recurring = counted.join(per_host, "host").filter(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
-    templates = subtrees.distinct().join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_list("subtree").alias("subtrees"))
-    joined = named.join(templates.select(F.col("page").alias(of), F.col("subtrees").alias(template)), F.col(page) == F.col(of), "left").drop(page, of)
-    shape = pages.drop(source).withColumn(text, F.lit("").cast("string")).schema
-    for field in shape:
-        field.nullable = True
-    return joined.mapInArrow(partial(_extract, source=source, template=template, text=text), shape)
+    subtrees = materialize(readable.mapInArrow(_subtrees, "page binary, host string, subtree long").distinct(), "page-subtrees")
+    recurring = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages).select("host", "subtree")
+    templates = subtrees.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_list("subtree").alias("subtrees"))
+    short = named.mapInArrow(partial(_pack, source=source, packed=packed), _all_nullable(named.drop(source).withColumn(packed, F.lit(b""))))
+    joined = short.join(templates.select(F.col("page").alias(of), F.col("subtrees").alias(template)), F.col(page) == F.col(of), "left").drop(page, of)
+    return joined.mapInArrow(partial(_choose, packed=packed, template=template, text=text), _all_nullable(pages.drop(source).withColumn(text, F.lit(""))))

@@ -31,6 +31,40 @@ def test_class_names_around_the_article_do_not_delete_it():
     assert web_text.main_text("<main><p>The long article</p><div class=sidebar><article>No</article></div></main>") == "The long article"
 
 
+LONG = "This sentence is long enough to count as the prose of an article."
+
+
+def test_what_holds_the_prose_stays():
+    for attributes in ("class='content has-sidebar'", "class='search-enabled'", "class=page-banner", "data-title='The hidden valley'", "class=hidden-gems", "style='display:none'"):
+        assert web_text.main_text(f"<div {attributes}><p>{LONG}</p></div><div class=banner>No</div>") == LONG
+        assert web_text.main_text(f"<main><div {attributes}><p>{LONG}</p></div></main>") == LONG
+        assert web_text.main_text(f"<article {attributes}><p>{LONG}</p></article>") == LONG
+    assert web_text.main_text(f"<main class=no-comments><p>{LONG}</p></main>") == LONG
+    assert web_text.main_text(f"<div><p>{LONG}</p></div><div class=comment-list><p>{LONG} {LONG} {LONG}</p></div>") == LONG
+
+
+def test_article_or_main_by_size():
+    assert web_text.main_text(f"<main><p>{LONG}</p><article>More</article></main>") == f"{LONG}\n\nMore"
+    assert web_text.main_text(f"<main><h1>Title</h1><article><p>{LONG}</p></article><p>No</p></main>") == f"Title\n\n{LONG}"
+
+
+def test_article_on_many_pages_of_a_host_stays(spark):
+    """The same body under several addresses is no template; a notice is one, also on a host with many pages."""
+    body = f"<div class=text><p>{LONG}</p><div>{LONG} Again.</div></div>"
+    rows = [(i, f"http://print.example/{i}", f"<div>View {i}</div>{body}") for i in range(6)]
+    rows += [(i, f"http://big.example/{i}", f"<div>{LONG} {i} {LONG}</div>" + "<div>Our notice</div>" * (i % 100 == 0)) for i in range(6, 1000)]
+    found = web_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert [texts[i] for i in range(6)] == [f"View {i}\n\n{LONG}\n\n{LONG} Again." for i in range(6)]
+    assert all(texts[i] == f"{LONG} {i} {LONG}" for i in range(6, 1000))
+    assert web_text.extract_main_text(found.select("page_id", "url", "text").limit(0), source="text").collect() == []
+
+
+def test_very_long_page():
+    deep = "<div>" * 3000 + "".join(f"<p>{LONG} {i}</p>" for i in range(40_000))
+    assert web_text.main_text(deep).count("\n\n") == 39_999
+
+
 def test_recurring_subtrees_go(spark, tmp_path):
     """Unmarked boxes that stand on every page of one host only are template there; repeated articles stay."""
     box, quote = "<div><p>Read our magazine</p></div>", "<p>A popular quote</p>"
