@@ -3,7 +3,9 @@
 The main model is prediction by partial matching over bytes: a trie of
 contexts up to ``ORDER`` bytes long. A byte that a context has not seen costs an escape to the next shorter
 one, whose counts then leave out the bytes already ruled out. Spark counts the
-byte strings of all training texts; the trie goes to the tasks as arrays of bounded size.
+byte strings of all texts and cuts them by the two bytes before the last one, which leaves all that a string's probability
+needs in one range. The most frequent strings go to the tasks with their answers, as arrays of bounded size; a text's other
+strings are joined with theirs.
 
 The second model has word counts with add-one smoothing. Its vocabulary grows with the corpus,
 so it is never held in one place: tasks send the words of many documents, packed by hash range,
@@ -25,8 +27,10 @@ from furrow.llm.arrays import NOT_SPACE, Texts, lower_ascii, mix, slices
 from furrow.llm.frames import fresh_names, materialize
 
 ORDER = 4
-#: Most byte strings in the trie. Beyond it the rarest leave, and their contexts escape to shorter ones.
-TRIE_SIZE = 1 << 21
+#: Most byte strings whose answers go to every task. The answers to the rest come through a join.
+AT_HAND = 1 << 21
+#: Byte strings in a range of contexts.
+STRINGS_PER_RANGE = 1 << 20
 PACK_BYTES = 1 << 22
 #: Text per hash range of the vocabulary; ranges grow in number, not in size.
 RANGE_BYTES = 32 << 20
@@ -47,13 +51,17 @@ def byte_strings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Trie:
-    """Log10 probabilities of the next byte after up to ``ORDER`` bytes."""
+    """Log10 probabilities of the next byte after up to ``ORDER`` bytes.
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+    ``pairs`` counts all strings of two bytes; the longer ones may be those of some two-byte contexts only.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
         self.grams, self.counts, self.contexts, self.totals, self.kinds = [], [], [], [], []
         for k in range(ORDER + 1):
-            grams, at = np.unique(codes & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
-            own = np.bincount(at, weights=counts, minlength=len(grams))
+            known, times = pairs if pairs and k < 2 else (codes, counts)
+            grams, at = np.unique(known & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            own = np.bincount(at, weights=times, minlength=len(grams))
             contexts, at = np.unique(grams >> np.uint64(8), return_inverse=True)
             self.grams.append(grams)
             self.counts.append(own)
@@ -61,7 +69,6 @@ class Trie:
             self.totals.append(np.bincount(at, weights=own, minlength=len(contexts)))
             self.kinds.append(np.bincount(at, minlength=len(contexts)))
         self.ruled_out = [None] + [self._ruled_out(k) for k in range(1, ORDER + 1)]
-        self._fill()
 
     def _ruled_out(self, k: int) -> np.ndarray:
         """For each context of ``k`` bytes: counts, one byte shorter, of the bytes it has seen."""
@@ -69,7 +76,7 @@ class Trie:
         at = np.searchsorted(self.contexts[k], self.grams[k] >> np.uint64(8))
         return np.bincount(at, weights=self.counts[k - 1][shorter], minlength=len(self.contexts[k]))
 
-    def _walk(self, codes: np.ndarray) -> np.ndarray:
+    def log10(self, codes: np.ndarray) -> np.ndarray:
         """Follow the escapes of each byte string from the longest context down."""
         out, todo = np.zeros(len(codes)), np.arange(len(codes))
         gone, seen = np.zeros(len(codes)), np.zeros(len(codes))  # counts and kinds ruled out by the longer context
@@ -92,12 +99,14 @@ class Trie:
         out[todo] -= np.log10(np.maximum(256 - seen[todo], 1))
         return out
 
-    def _fill(self) -> None:
-        """Answers for all known byte strings in a table with open addressing."""
-        self.mask = np.uint64((1 << max(4, (2 * len(self.grams[ORDER])).bit_length())) - 1)
+
+class Answers:
+    """Log10 probabilities of some byte strings, in a table with open addressing."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.mask = np.uint64((1 << max(4, (2 * len(keys)).bit_length())) - 1)
         self.keys = np.zeros(int(self.mask) + 1, dtype=np.uint64)
         self.values = np.zeros(int(self.mask) + 1, dtype=np.float32)
-        keys, values = self.grams[ORDER], self._walk(self.grams[ORDER])
         slots = mix(keys) & self.mask
         while len(keys):
             free = np.flatnonzero(self.keys[slots] == 0)
@@ -107,10 +116,10 @@ class Trie:
             rest[first] = False
             keys, values, slots = keys[rest], values[rest], (slots[rest] + np.uint64(1)) & self.mask
 
-    def log10(self, codes: np.ndarray) -> np.ndarray:
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The answer to each string, or 0, and the places of those without one."""
         slots = mix(codes) & self.mask
-        out, todo = self.values[slots].astype(float), np.flatnonzero(self.keys[slots] != codes)
-        missing = []
+        out, todo, missing = self.values[slots].astype(float), np.flatnonzero(self.keys[slots] != codes), [np.zeros(0, np.int64)]
         while len(todo):
             empty = self.keys[slots[todo]] == 0
             missing.append(todo[empty])
@@ -119,9 +128,9 @@ class Trie:
             found = self.keys[slots[todo]] == codes[todo]
             out[todo[found]] = self.values[slots[todo[found]]]
             todo = todo[~found]
-        if missing and len(unseen := np.concatenate(missing)):
-            out[unseen] = self._walk(codes[unseen])
-        return out
+        unanswered = np.sort(np.concatenate(missing))
+        out[unanswered] = 0
+        return out, unanswered
 
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,35 +140,57 @@ def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, ordered[at] == wanted
 
 
-def _count_strings(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    for _, texts in slices(batches, text, size=PACK_BYTES):
-        codes, counts = np.unique(byte_strings(texts)[0], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts.astype(np.int64)})
-
-
-def fit_trie(training: DataFrame, text: str = "text", trie_size: int = TRIE_SIZE) -> Trie:
-    """Count the byte strings of all training texts and build the trie from the most frequent ``trie_size``."""
-    counted = training.select(text).mapInArrow(partial(_count_strings, text=text), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counted = materialize(counted, "byte-strings")
-    least, held = 1, counted.count()
-    while held > trie_size:
+def _count_strings(batches: Iterator[pa.RecordBatch], text: str, training: str) -> Iterator[pa.RecordBatch]:
+    for batch, texts in slices(batches, text, size=PACK_BYTES):
+        codes, heads = byte_strings(texts)
+        learnt = np.repeat(batch.column(training).to_numpy(zero_copy_only=False).astype(bool), np.diff(np.append(heads, len(codes))))
+        codes, at, counts = np.unique(codes, return_inverse=True, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts.astype(np.int64), "learnt": np.bincount(at, weights=learnt, minlength=len(codes)).astype(np.int64)})
+
+
+def _answer_strings(table: pa.Table, pairs: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    codes, learnt = table["code"].to_numpy().astype(np.uint64), table["learnt"].to_numpy()
+    trie = Trie(codes[learnt > 0], learnt[learnt > 0], pairs)
+    return pa.table({"code": table["code"], "n": table["n"], "log10": trie.log10(codes)})
+
+
+def answer_strings(docs: DataFrame, training: str, text: str = "text") -> DataFrame:
+    """``code``, ``n`` and ``log10`` of every byte string in all texts: how often it occurs, and how probable training texts make its last byte."""
+    counted = docs.select(text, training).mapInArrow(partial(_count_strings, text=text, training=training), "code long, n long, learnt long")
+    counted = materialize(counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")), "byte-strings")
+    pair = F.col("code").bitwiseAND(F.lit(0xFFFF))
+    rows = counted.filter("learnt > 0").groupBy(pair.alias("pair")).agg(F.sum("learnt").alias("learnt")).toArrow()  # at most 65,536
+    pairs = rows["pair"].to_numpy().astype(np.uint64), rows["learnt"].to_numpy()
+    ranges = -(-counted.count() // STRINGS_PER_RANGE) or 1
+    context = F.pmod(F.xxhash64(F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(ranges))
+    answered = counted.groupBy(context).applyInArrow(lambda table: _answer_strings(table, pairs), "code long, n long, log10 double")
+    return materialize(answered, "string-answers")
+
+
+def _at_hand(answered: DataFrame, size: int) -> Answers:
+    """The answers to the most frequent strings, at most ``size``."""
+    least, held = 1, answered.count()
+    while held > size:
         least *= 2
-        held = counted.filter(F.col("n") >= least).count()
-    rows = counted.filter(F.col("n") >= least).toArrow()
-    return Trie(rows["code"].to_numpy().astype(np.uint64), rows["n"].to_numpy())
+        held = answered.filter(F.col("n") >= least).count()
+    rows = answered.filter(F.col("n") >= least).select("code", "log10").toArrow()
+    return Answers(rows["code"].to_numpy().astype(np.uint64), rows["log10"].to_numpy())
 
 
-def _pack(batches: Iterator[pa.RecordBatch], trie, text: str, training: str, ranges: int, names: list[str], shape: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], answers, text: str, training: str, ranges: int, names: list[str], shape: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row for each document, and the words of each pack by hash range."""
-    pack_of, place_of, score_of, tokens_of, range_of, words_of = names
+    pack_of, place_of, score_of, tokens_of, range_of, words_of, rare_of = names
     task = TaskContext.get().partitionId() << 32
     for number, (batch, texts) in enumerate(slices(batches, text, rows=1 << 15, size=PACK_BYTES)):
         n, pack = len(texts), task + number
         codes, heads = byte_strings(texts)
+        logs, rare = answers.value.look_up(codes)
+        rare_ends = np.append(np.searchsorted(rare, heads), len(rare)).astype(np.int32)
         lowered = Texts(lower_ascii(texts.data), texts.offsets)
         starts, ends, owner = lowered.words(NOT_SPACE)
         rows = {c: batch.column(c) for c in batch.schema.names if c != text}
-        rows |= {pack_of: np.full(n, pack), place_of: np.arange(n), score_of: np.add.reduceat(trie.value.log10(codes), heads), tokens_of: np.bincount(owner, minlength=n) + 1}
+        rows |= {pack_of: np.full(n, pack), place_of: np.arange(n), score_of: np.add.reduceat(logs, heads), tokens_of: np.bincount(owner, minlength=n) + 1}
+        rows[rare_of] = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(codes[rare].astype(np.int64)))
         yield _shaped(rows, n, shape)
 
         hashes, at = np.unique(lowered.span_hashes(starts, ends), return_inverse=True)
@@ -231,7 +262,7 @@ def _answer(rows: pa.Table, sums: pa.Table, place: str, logs: str, known: str) -
     return rows.append_column(logs, pa.array(total[0][where])).append_column(known, pa.array(total[1][where].astype(np.int64)))
 
 
-def score_documents(docs: DataFrame, training: str, text: str = "text", trie_size: int = TRIE_SIZE) -> DataFrame:
+def score_documents(docs: DataFrame, training: str, text: str = "text", at_hand: int = AT_HAND) -> DataFrame:
     """The columns of ``docs`` but the text, and those below (renamed with an underscore if taken).
 
     ``training`` names a boolean column; both models learn from the rows where it is true. ``n_tokens`` counts the words and one
@@ -241,23 +272,24 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", trie_siz
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    names = fresh_names(docs, "pack", "place", "score", "n_tokens", "hash_range", "words", "word_logs", "n_known", "train_tokens", "base_score", "train_kinds")
-    pack, place, score, tokens, hash_range, words, logs, known, train_tokens, base, kinds = names
+    names = fresh_names(docs, "pack", "place", "score", "n_tokens", "hash_range", "words", "word_logs", "n_known", "train_tokens", "base_score", "train_kinds", "rare_strings")
+    pack, place, score, tokens, hash_range, words, logs, known, train_tokens, base, kinds, rare = names
     learnt = F.coalesce(F.col(training), F.lit(False))
     docs = docs.withColumn(training, learnt)
     n_train, size = docs.agg(F.sum(F.col(training).cast("long")), F.sum(F.octet_length(text))).first()
-    trie = docs.sparkSession.sparkContext.broadcast(fit_trie(docs.filter(training), text, trie_size))
+    answered = answer_strings(docs, training, text)
+    answers = docs.sparkSession.sparkContext.broadcast(_at_hand(answered, at_hand))
     kept = [c for c in docs.columns if c != text]
     empty = docs.select(*kept).withColumns({
         pack: F.lit(None).cast("long"), place: F.lit(None).cast("int"), score: F.lit(None).cast("double"), tokens: F.lit(None).cast("long"),
-        hash_range: F.lit(None).cast("int"), words: F.lit(None).cast("binary"),
+        hash_range: F.lit(None).cast("int"), words: F.lit(None).cast("binary"), rare: F.lit(None).cast("array<long>"),
     })
     for field in empty.schema:
         field.nullable = True
     shape = empty.schema
     for field in shape:
         field.nullable = True
-    pack_rows = partial(_pack, trie=trie, text=text, training=training, ranges=max(1, -(-(size or 0) // RANGE_BYTES)), names=names[:6], shape=to_arrow_schema(shape))
+    pack_rows = partial(_pack, answers=answers, text=text, training=training, ranges=max(1, -(-(size or 0) // RANGE_BYTES)), names=[*names[:6], rare], shape=to_arrow_schema(shape))
     packed = materialize(docs.mapInArrow(pack_rows, shape), "word-packs")
 
     ranges = packed.filter(F.col(hash_range).isNotNull()).select(F.col(pack).alias("pack"), F.col(hash_range).alias("range"), F.col(words).alias("words"))
@@ -266,14 +298,20 @@ def score_documents(docs: DataFrame, training: str, text: str = "text", trie_siz
     n_train = n_train or 0
     all_tokens, all_kinds = n_words + n_train, n_kinds + (n_train > 0)
 
-    rows = packed.filter(F.col(hash_range).isNull()).drop(hash_range, words)
-    answered = rows.withColumns({logs: F.lit(0.0), known: F.lit(0).cast("long")}).schema
-    for field in answered:
+    texts = packed.filter(F.col(hash_range).isNull())
+    rows = texts.drop(hash_range, words, rare)
+    shape = rows.withColumns({logs: F.lit(0.0), known: F.lit(0).cast("long")}).schema
+    for field in shape:
         field.nullable = True
-    scored = rows.groupBy(pack).cogroup(sums.groupBy("pack")).applyInArrow(partial(_answer, place=place, logs=logs, known=known), answered)
+    scored = rows.groupBy(pack).cogroup(sums.groupBy("pack")).applyInArrow(partial(_answer, place=place, logs=logs, known=known), shape)
+    asked = texts.select(F.col(pack).alias("of_pack"), F.col(place).alias("of_place"), F.explode(rare).alias("code")).join(answered, "code")
+    more, of_pack, of_place = fresh_names(scored, "more", "of_pack", "of_place")
+    sums_of_rare = asked.groupBy(F.col("of_pack").alias(of_pack), F.col("of_place").alias(of_place)).agg(F.sum("log10").alias(more))
+    scored = scored.join(sums_of_rare, (F.col(pack) == F.col(of_pack)) & (F.col(place) == F.col(of_place)), "left")
     ends = float(np.log10(n_train + 1))
     return scored.withColumns({
         train_tokens: F.lit(all_tokens).cast("long"),
         known: F.col(known) + int(n_train > 0),
+        score: F.col(score) + F.coalesce(more, F.lit(0.0)),
         base: F.col(logs) + ends - F.col(tokens) * float(np.log10(all_tokens + all_kinds + 1)),
     }).select(*kept, tokens, known, train_tokens, base, score)

@@ -57,11 +57,49 @@ def test_bytes_after_any_context_sum_to_one():
         assert np.sum(10 ** trie.log10(every)) == pytest.approx(1, abs=1e-4)
 
 
+def plain_log10(text: str, training: list[str]) -> float:
+    """Prediction by partial matching, byte by byte, from dictionaries of contexts."""
+    framed = lambda t: b"\xff" * scoring.ORDER + t.encode() + b"\xfe"
+    seen: dict[bytes, Counter] = {}
+    for t in training:
+        data = framed(t)
+        for i in range(scoring.ORDER, len(data)):
+            for k in range(scoring.ORDER + 1):
+                seen.setdefault(data[i - k : i], Counter())[data[i]] += 1
+    total, data = 0.0, framed(text)
+    for i in range(scoring.ORDER, len(data)):
+        ruled_out: set[int] = set()
+        for k in range(scoring.ORDER, -1, -1):
+            after = {b: n for b, n in seen.get(data[i - k : i], {}).items() if b not in ruled_out}
+            if not after:
+                continue
+            weight = sum(after.values()) + len(after)
+            if data[i] in after:
+                total += math.log10(after[data[i]] / weight)
+                break
+            total += math.log10(len(after) / weight)
+            ruled_out |= after.keys()
+        else:
+            total -= math.log10(256 - len(ruled_out))
+    return total
+
+
+@pytest.mark.parametrize("at_hand", [1 << 21, 40])
+def test_byte_scores_equal_plain_model(spark, monkeypatch, at_hand):
+    """With few answers at hand and small ranges, rare strings and scripts get the same probabilities."""
+    monkeypatch.setattr(scoring, "STRINGS_PER_RANGE", 100)
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("aab c") for _ in range(rng.randint(0, 60))) for _ in range(30)] + ["ქართული ენა", "ქართული", "\U0001F600", "", "zzz"] * 2
+    docs = spark.createDataFrame([(i, t, i % 3 > 0) for i, t in enumerate(texts)], "key long, text string, learn boolean").repartition(4)
+    training = [t for i, t in enumerate(texts) if i % 3]
+    for r in scoring.score_documents(docs, "learn", at_hand=at_hand).collect():
+        assert r.score == pytest.approx(plain_log10(texts[r.key], training), rel=1e-5), texts[r.key]
+
+
 def test_shuffled_text_scores_lower(spark, sf):
-    docs = spark.read.parquet(f"{sf}/documents.parquet").filter("length(text) > 500").limit(200)
-    trie = scoring.fit_trie(docs)
+    docs = spark.read.parquet(f"{sf}/documents.parquet").filter("length(text) > 500").limit(200).select("doc_id", "text")
     rng = random.Random(2)
-    for r in docs.limit(20).collect():
-        mixed = "".join(rng.sample(r.text, len(r.text)))
-        real, other = (trie.log10(scoring.byte_strings(texts_of(pa.array([t])))[0]).sum() for t in (r.text, mixed))
-        assert real > other
+    rows = [(r.doc_id, r.text, True) for r in docs.collect()]
+    rows += [(-1 - i, "".join(rng.sample(text, len(text))), False) for i, text, _ in rows[:20]]
+    scores = {r.doc_id: r.score for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn").collect()}
+    assert all(scores[i] > scores[-1 - i] for i, _, _ in rows[:20])
