@@ -117,18 +117,23 @@ def curate_migrated_maps(spark: SparkSession, root: str) -> DataFrame:
     return write_curated(spark, curated_maps(spark, root, extracted), "migrated_maps")
 
 
+def _named(spark: SparkSession, raw: str | list[str], feed, column: str, wanted: DataFrame, path: str) -> DataFrame:
+    """Current rows of the keys that ever named a wanted id, written to ``path`` for the steps that read them."""
+    found = erasure.rows_naming(conform_feed(read_raw(spark, raw, feed), feed), feed, column, wanted)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def closure(spark: SparkSession, root: str, now: dt.datetime, extracted: Attachments) -> DataFrame:
-    """Ownership closure of every in-progress request."""
-    requests = _triaged(spark, root, now).filter(F.col("status") == erasure.INPROGRESS)
-    raw = _raw(root)
-    long = erasure.cascade_long(
-        requests,
-        migrated(spark, raw, feeds.MIGRATED_FARMS),
-        migrated(spark, raw, feeds.MIGRATED_FIELDS),
-        migrated(spark, raw, feeds.MIGRATED_SEASONS),
-        curated_maps(spark, root, extracted),
-    )
-    return erasure.cascade_closure(requests, long)
+    """Ownership closure of every in-progress request, followed down from the users level by level."""
+    folder, raw = f"{run_folder(spark, 'closure')}", _raw(root)
+    _triaged(spark, root, now).filter(F.col("status") == erasure.INPROGRESS).write.parquet(f"{folder}/requests")
+    requests = spark.read.parquet(f"{folder}/requests")
+    farms = _named(spark, raw, feeds.MIGRATED_FARMS, "sourceUserId", requests.withColumnRenamed("source_user_id", "sourceUserId"), f"{folder}/farms")
+    fields = _named(spark, raw, feeds.MIGRATED_FIELDS, "sourceFarmId", farms, f"{folder}/fields")
+    seasons = _named(spark, raw, feeds.MIGRATED_SEASONS, "sourceFieldId", fields, f"{folder}/seasons")
+    maps = _named(spark, raw, feeds.MIGRATED_MAPS, "seasonId", seasons.withColumnRenamed("sourceSeasonId", "seasonId"), f"{folder}/maps")
+    return erasure.cascade_closure(requests, erasure.cascade_long(requests, farms, fields, seasons, locate_maps(maps, extracted)))
 
 
 def cascade_erasure_closure(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
@@ -218,12 +223,14 @@ def purge_attachments(spark: SparkSession, root: str, now: dt.datetime = NOW) ->
     return remaining
 
 
-def _layers(spark: SparkSession, raw_paths: list[str], root: str):
-    users = migrated(spark, raw_paths, feeds.MIGRATED_USERS)
+def _layers(spark: SparkSession, raw_paths: list[str], closure_df: DataFrame, folder: str):
+    """The layers' rows of the users and farms that the closure lists."""
+    users = _named(spark, raw_paths, feeds.MIGRATED_USERS, "sourceUserId", closure_df.select(F.col("source_user_id").alias("sourceUserId")), f"{folder}/layers/users")
+    farms = _named(spark, raw_paths, feeds.MIGRATED_FARMS, "sourceFarmId", closure_df.select(F.explode("farm_ids").alias("sourceFarmId")), f"{folder}/layers/farms")
     return [
         ("migrated_users", users, "sourceUserId", USER_PII, "user"),
         ("curated_migrated_users", curate(users, presets.MIGRATED_USERS), "sourceUserId", USER_PII, "user"),
-        ("migrated_farms", migrated(spark, raw_paths, feeds.MIGRATED_FARMS), "sourceFarmId", FARM_PII, "farm"),
+        ("migrated_farms", farms, "sourceFarmId", FARM_PII, "farm"),
     ]
 
 
@@ -239,12 +246,12 @@ class Verdicts:
 def verdicts(spark: SparkSession, root: str, now: dt.datetime, folder: str, raw_paths: list[str] | None = None) -> Verdicts:
     """Run the cascade and return each request's erasure and file verdicts."""
     extracted = expand(spark, root, f"{folder}/attachments")
-    closure_df = closure(spark, root, now, extracted)
-    closure_df = closure_df.persist()
+    closure(spark, root, now, extracted).write.parquet(f"{folder}/closure")
+    closure_df = spark.read.parquet(f"{folder}/closure")
     _, cascade = emit(spark, closure_df, f"{folder}/raw", now)
     raw_paths = (raw_paths or [_raw(root)]) + [cascade]
     remaining = purge(spark, extracted, closure_df)
-    erased = erasure.verify_erasure(closure_df, _layers(spark, raw_paths, root))
+    erased = erasure.verify_erasure(closure_df, _layers(spark, raw_paths, closure_df, folder))
     listing = attachments.extracted_listing(spark, extracted.storage_root, OUT_ROOT) if fs.exists(spark, f"{extracted.storage_root}/{OUT_ROOT}") else remaining.select("path")
     files = erasure.verify_files_gone(closure_df, listing)
     requests = _triaged(spark, root, now).filter(F.col("status") == erasure.INPROGRESS)
