@@ -41,39 +41,49 @@ def _windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 class WindowSet:
-    """Normalised word windows of benchmark items, by length and hash."""
+    """Normalised word windows of benchmark items: for each length the sorted hashes and the word at which each window starts."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        self.by_length: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        texts, starts, ends, owner = _split(texts_of(pa.array([t for _, t in items], pa.string())))
-        hashes = texts.span_hashes(starts, ends)
-        counts = np.bincount(owner, minlength=len(items)) if len(items) else np.zeros(0, int)
-        for size in sorted({min(window, int(c)) for c in counts if c}):
-            for i, h in enumerate(_windows(hashes, size).tolist()):
-                if owner[i] == owner[i + size - 1] and min(window, counts[owner[i]]) == size:
-                    self.by_length[size][h][_joined(texts.data, starts, ends, i, size)].add(items[owner[i]][0])
-        self.by_length = {size: {h: dict(v) for h, v in found.items()} for size, found in self.by_length.items()}
-        self.sorted = {size: np.array(sorted(found), dtype=np.uint64) for size, found in self.by_length.items()}
+        self.names = [name for name, _ in items]
+        self.texts, self.starts, self.ends, self.owner = _split(texts_of(pa.array([t for _, t in items], pa.string())))
+        hashes = self.texts.span_hashes(self.starts, self.ends)
+        sizes = np.minimum(np.bincount(self.owner, minlength=len(items)), window)[self.owner]
+        self.by_length = {}
+        for size in np.unique(sizes).tolist():
+            found = _windows(hashes, size)
+            at = np.flatnonzero((self.owner[: len(found)] == self.owner[size - 1 :]) & (sizes[: len(found)] == size))
+            at = at[np.argsort(found[at], kind="stable")]
+            self.by_length[size] = found[at], at
 
     def find(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> list[dict]:
         """Runs of hit words for each text and item."""
-        runs: list[dict] = [defaultdict(list) for _ in range(len(texts))]
+        windows: list[dict] = [defaultdict(list) for _ in range(len(texts))]
         hashes = texts.span_hashes(starts, ends)
-        for size, known in self.sorted.items():
+        for size, (known, places) in self.by_length.items():
             here = _windows(hashes, size)
             sieve = np.zeros(1 << 20, dtype=bool)
             sieve[known >> np.uint64(44)] = True
             maybe = np.flatnonzero(sieve[here >> np.uint64(44)])
             maybe = maybe[owner[maybe] == owner[maybe + size - 1]]
-            maybe = maybe[known[np.minimum(np.searchsorted(known, here[maybe]), len(known) - 1)] == here[maybe]]
-            for i in maybe.tolist():
-                for item in self.by_length[size][int(here[i])].get(_joined(texts.data, starts, ends, i, size), ()):
-                    spans = runs[owner[i]][item]
-                    if spans and i <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], i + size)
-                    else:
-                        spans.append([i, i + size])
-        return runs
+            first, last = (np.searchsorted(known, here[maybe], side=side) for side in ("left", "right"))
+            hit = first < last
+            for i, a, b in zip(maybe[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
+                words = _joined(texts.data, starts, ends, i, size)
+                for place in places[a:b].tolist():
+                    if _joined(self.texts.data, self.starts, self.ends, place, size) == words:
+                        windows[owner[i]][self.names[self.owner[place]]].append((i, i + size))
+        return [{item: _runs(found) for item, found in by_item.items()} for by_item in windows]
+
+
+def _runs(windows: list[tuple[int, int]]) -> list[list[int]]:
+    """Windows of any lengths, in any order, joined where they touch or overlap."""
+    runs: list[list[int]] = []
+    for start, end in sorted(windows):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return runs
 
 
 def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, i: int, size: int) -> bytes:

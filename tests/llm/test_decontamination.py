@@ -35,6 +35,17 @@ def test_hits_equal_brute_force(odd_docs, items, block_bytes):
         assert _digest(row) == (words, hit, [n for n in named if n != "None"])
 
 
+@pytest.mark.parametrize("name", [7, None])
+def test_items_of_one_name_and_different_lengths(spark, name):
+    """A short item that stands after a long one of the same id hides nothing."""
+    words = [f"w{i}x" for i in range(40)]
+    items = [(name, " ".join(words[5:15])), (name, " ".join(words[20:23])), (8, " ".join(words[12:24]))]
+    docs = spark.createDataFrame([(1, " ".join(words), 0, "")], "doc_id long, text string, N_words int, hits string")
+    row = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).first()
+    runs = sorted((h["item"] or "", h["first"], h["last"]) for h in row["hits_"])
+    assert runs == sorted([(str(name or ""), 5, 15), (str(name or ""), 20, 23), ("8", 12, 24)]) and row["n_words_"] == 40
+
+
 def test_removal(odd_docs, items):
     rows, benchmark = items
     clean = decontamination.remove_benchmark_text(odd_docs, benchmark)
