@@ -67,17 +67,6 @@ def files_to_erase(ledger: DataFrame, pending: DataFrame, include_deletes: bool
     return hits.select("entity_id", "raw_file", "table_name").distinct()
 
 
-def replace_ledger(rows: DataFrame, ledger: str, staging: str) -> DataFrame:
-    """Make ``rows``, which may be read from the ledger itself, its new contents and read them back.
-
-    They are written to the new folder ``staging`` first, so a complete copy exists at any time.
-    """
-    spark = rows.sparkSession
-    rows.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(ledger)
-    return spark.read.parquet(ledger)
-
-
 def close_erasures(ledger: DataFrame, pending: DataFrame, erased_files: DataFrame, now: dt.datetime) -> DataFrame:
     """Mark pending deletes performed and date the ledger rows of rewritten files."""
     p = pending.select("table_name", "entity_id").withColumn("_pending", F.lit(True))

@@ -24,9 +24,9 @@ from ..operators.lineage import close_erasures as close_ledger
 from ..operators.lineage import files_to_erase as ledger_files
 from ..operators.lineage import pending_erasures as ledger_pending
 from ..operators.lineage import record_lineage as ledger_rows
-from ..operators.lineage import replace_ledger
 from ..session import run_folder
 from ..sources import fs
+from ..sources.ledger import append_lineage, read_ledger
 from ..sources.raw import MAX_RECORDS_PER_FILE, rewrite_raw_files, write_raw_files
 from .common import NOW, table
 from .ingest import conformed_state, read_raw
@@ -170,8 +170,8 @@ def record_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Lineage rows of accepted imported-user events, appended to the ledger."""
     rows = ledger_rows(conform_feed(read_raw(spark, _raw(root), feeds.MIGRATED_USERS), feeds.MIGRATED_USERS), feeds.MIGRATED_USERS)
     ledger = f"{run_folder(spark, 'lineage')}/lineage"
-    rows.write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger)
+    append_lineage(spark, rows, ledger)
+    return read_ledger(spark, ledger)
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -193,8 +193,8 @@ def files_to_erase(spark: SparkSession, root: str, days: int = 30, now: dt.datet
 def close_erasures(spark: SparkSession, root: str, days: int = 30, now: dt.datetime = NOW) -> DataFrame:
     """The ledger, updated in place: pending deletes performed and rewritten files dated."""
     folder = run_folder(spark, "close-erasures")
-    _ledger(spark, root).write.parquet(f"{folder}/lineage")
-    ledger = spark.read.parquet(f"{folder}/lineage")
+    append_lineage(spark, _ledger(spark, root), f"{folder}/lineage")
+    ledger = read_ledger(spark, f"{folder}/lineage")
     pending = ledger_pending(ledger, feeds.MIGRATED_USERS.name, now, days)
     closed = close_ledger(ledger, pending, ledger_files(ledger, pending), now)
     return replace_ledger(closed, f"{folder}/lineage", f"{folder}/closed")
@@ -368,7 +368,7 @@ def run_erasure_workflow(
     users_table = spark.read.parquet(f"{conformed}/conformed/{feeds.MIGRATED_USERS.name}")
 
     # Raw history: every file holding a pending entity's events is masked in place.
-    ledger = spark.read.parquet(f"{conformed}/ledger/lineage")
+    ledger = read_ledger(spark, f"{conformed}/ledger/lineage")
     pending = ledger_pending(ledger, feeds.MIGRATED_USERS.name, now, 0)
     targets = ledger_files(ledger, pending)
     targets.write.mode("overwrite").parquet(f"{folder}/erase_targets")

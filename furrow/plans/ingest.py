@@ -20,6 +20,7 @@ from ..operators.lineage import record_lineage
 from ..operators.merge import reduce_changes, upsert
 from ..operators.warehouse import operation_counts
 from ..sources.keyed_table import merge_into_table, read_keyed_table
+from ..sources.ledger import append_lineage
 from ..session import ensure_utc
 from ..specs import FeedSpec, raw_schema
 
@@ -90,16 +91,6 @@ def run_ingest(
         classified.unpersist()
 
 
-def append_lineage(spark: SparkSession, rows: DataFrame, ledger: str) -> None:
-    """Append ledger rows not yet recorded (same event in the same raw file), so replays add nothing."""
-    from ..sources import fs
-
-    if fs.exists(spark, ledger):
-        known = spark.read.parquet(ledger).select("event_id", "raw_file", "table_name")
-        rows = rows.join(known, ["event_id", "raw_file", "table_name"], "left_anti")
-    rows.write.mode("append").parquet(ledger)
-
-
 def raw_feed_rows(raw: DataFrame, feed: FeedSpec) -> DataFrame:
     if feed.path_prefix:
         return raw.filter(F.col("avroFilePath").startswith(feed.path_prefix))

@@ -17,13 +17,12 @@ from ..operators.curate import curate
 from ..operators.envelope import conform_feed
 from ..operators.marts import area_movement as movement
 from ..operators.marts import daily_activity, duplicate_geometry_flags, history_versions, kpi_long, recency_flags
-from ..operators.merge import reduce_changes
 from ..operators.overlaps import measure_overlaps
 from ..operators.snapshots import active_spans, crop_area, month_span, monthly_crops, monthly_fields, monthly_versions
 from ..operators.reconcile import reconcile_three_sources, reconcile_two_sources, typed_view
 from ..operators.warehouse import backfill_from_lookup, operation_counts as count_operations
 from ..session import run_folder
-from ..sources import warehouse
+from ..sources import history, warehouse
 from ..sources.accounts import poll_changes
 from .common import RUN_ID, table
 from .conformed import feed_raw, feed_state
@@ -240,27 +239,21 @@ def query_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # Field history by commit -------------------------------------------------------
 
 
-def _field_commits(spark: SparkSession, root: str) -> DataFrame:
-    return feed_raw(spark, root, feeds.FIELDS).withColumn("batch_id", commit_of(F.col("avroFilePath")))
-
-
-def state_as_of(raw_with_commits: DataFrame, n: int) -> DataFrame:
-    """The conformed field state after commit ``n`` (rows with batch_id <= n)."""
-    rows = raw_with_commits.filter(F.col("batch_id") <= F.lit(n)).drop("batch_id")
-    return reduce_changes(conform_feed(rows, feeds.FIELDS), feeds.FIELDS)
+def _field_history(spark: SparkSession, root: str) -> str:
+    """Build the field history by commit from the landed events; returns its folder."""
+    path = f"{run_folder(spark, 'history')}/fields"
+    history.append_commits(conform_feed(feed_raw(spark, root, feeds.FIELDS), feeds.FIELDS), feeds.FIELDS, path)
+    return path
 
 
 def scan_as_of(spark: SparkSession, root: str, n: int = 20231231) -> DataFrame:
     """The field table as it stood after commit ``n``."""
-    return state_as_of(_field_commits(spark, root), n)
+    return history.read_as_of(spark, _field_history(spark, root), feeds.FIELDS, n).drop("batch_id")
 
 
 def scan_changes(spark: SparkSession, root: str, begin: int = 20240101, end: int = 20240331) -> DataFrame:
     """Latest state of each field whose winning row was committed in (begin, end]."""
-    commits = _field_commits(spark, root)
-    state = state_as_of(commits, end)
-    tagged = state.withColumn("batch_id", commit_of(F.col("avroFilePath")))
-    return tagged.filter((F.col("batch_id") > F.lit(begin)) & (F.col("batch_id") <= F.lit(end)))
+    return history.read_changes(spark, _field_history(spark, root), feeds.FIELDS, begin, end)
 
 
 def commit_bounds(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from furrow.operators.erasure import mask_payload
-from furrow.operators.lineage import LEDGER_COLUMNS, close_erasures, files_to_erase, pending_erasures, replace_ledger
+from furrow.operators.lineage import LEDGER_COLUMNS, close_erasures, files_to_erase, pending_erasures
+from furrow.sources.ledger import replace_ledger
 
 PAYLOAD = "id:string,phone:string,age:int,people:array<struct<name:string,role:string>>,tags:array<string>,home:struct<place:struct<street:string,floor:int>>"
 
