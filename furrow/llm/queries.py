@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import decontamination, language, mixing, near_duplicates, pii, quality, repeats, scoring, sharding, token_alignment, url_rules, web_text
-from furrow.llm.frames import text_bytes
+from furrow.llm.frames import fresh_names, text_bytes
 
 #: Where pages may come from: host, start of the path, decision.
 URL_RULES = [
@@ -73,12 +73,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(_documents(spark, folder, "doc_id", "text", "lang", "source", "n_chars"))
 
 
-def shard_documents(docs: DataFrame) -> DataFrame:
-    """The shard report over any documents; it carries a checksum in place of the text."""
+def shard_documents(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """The shard report over any documents, with a checksum of each text.
+
+    ``with_text`` adds the documents' other columns, text included; names that the report
+    uses itself get an underscore. Repeated rows stay apart: shard and slot name each of them.
+    """
     text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", "lang", "source", "n_chars", (text_bytes("text") + 8).alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = sharding.assign_shards(sized, F.col("size"), ("source", "lang", "n_chars", "doc_id"), shards=24)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    size, text_crc32 = fresh_names(docs, "size", "text_crc32")
+    kept = docs.columns if with_text else ["doc_id", "lang", "source", "n_chars"]
+    sized = docs.select(*kept, (text_bytes("text") + 8).alias(size), F.crc32(text).alias(text_crc32))
+    shard, slot = fresh_names(sized, "shard", "slot")
+    placed = sharding.assign_shards(sized, F.col(size), ("source", "lang", "n_chars", "doc_id"), shards=24)
+    report = {
+        "doc_id": F.col("doc_id"), "size": F.col(size), "text_crc32": F.col(text_crc32), "law": F.lit("bytes"),
+        "shard": F.col(shard), "slot": F.col(slot).cast("long"), "grown_shard": F.lit(None).cast("int"),
+    }
+    others = [c for c in docs.columns if with_text and c != "doc_id"]
+    renamed = [F.col(c).alias(f"{c}_" if c.lower() in report else c) for c in others]
+    return placed.select(*[value.alias(name) for name, value in report.items()], *renamed)
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,19 +2,22 @@
 
 A node is cut at the weighted median of its widest dimension, and so on until
 each leaf holds one shard's bytes. Medians are found by histograms that Spark sums for all nodes of a
-level at once and that close in on the cut; ties are cut by row number. The driver
-holds the tree and one histogram per node, never rows.
+level at once and that close in on the cut; ties are cut by row number. After each level the node
+of every row is stored, and the next cuts are joined to it as a small table, so the plan
+stays the same for any number of shards. The driver holds one line per node, never rows.
 
-Documents large enough to upset a shard are few by their size. They are
+Documents large enough to upset a shard are few by their size, at most 64 for each shard. They are
 dealt to the shards first, largest to emptiest, and the tree fills the rest.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,34 +32,44 @@ SLOT_ROWS = 50_000
 
 
 @dataclass
-class Node:
-    """Shards ``first`` to ``last`` (exclusive) and, once cut, how rows go left."""
-
-    first: int
-    last: int
-    goal: float = 0.0
-    axis: str = ""
-    value: float | None = None  # of the axis, when ties at it are cut by row
-    lo: float = 0.0
-    hi: float = 0.0
+class Cut:
+    """How a node is split: rows up to ``at`` on one axis stay, the others go to the node ``right``."""
+
+    node: int
+    right: int
+    goal: float
+    axis: int
+    lo: float
+    hi: float
     below: float = 0.0
-    left_if: Column | None = None
-    children: list[Node] = field(default_factory=list)
+    value: float | None = None  # of the axis, when ties at it are cut by row
+    at: float = 0.0
+    inclusive: bool = False
+
+    def narrow(self, found, miss: float) -> bool:
+        """Close in on the bin that holds the goal; true once the cut is settled."""
+        below = self.below + found.before
+        if found.weight <= miss or (found.lo == found.hi and self.value is not None):
+            self.inclusive = self.goal - below > found.weight / 2
+            self.at = found.hi if self.inclusive else found.lo
+            return True
+        if found.lo == found.hi:
+            self.value, self.lo, self.hi = found.lo, float(found.first_row), float(found.last_row)
+        else:
+            self.lo, self.hi = found.lo, found.hi
+        self.below = below
+        return False
+
 
-    def leaf(self) -> Column:
-        """First shard of the leaf that a row falls into."""
-        if self.left_if is None:
-            return F.lit(self.first)
-        return F.when(self.left_if, self.children[0].leaf()).otherwise(self.children[1].leaf())
+CUT_FIELDS = pa.schema([
+    ("node", pa.int32()), ("right", pa.int32()), ("goal", pa.float64()), ("axis", pa.int32()), ("lo", pa.float64()), ("hi", pa.float64()),
+    ("below", pa.float64()), ("value", pa.float64()), ("at", pa.float64()), ("inclusive", pa.bool_()),
+])
 
-    def position(self) -> Column:
-        """Where rows stand on the line being cut; null outside it."""
-        return F.col(self.axis) if self.value is None else F.when(F.col(self.axis) == self.value, F.col("row").cast("double"))
 
-    def cut(self, at: float, inclusive: bool) -> None:
-        where = F.col(self.axis) if self.value is None else F.col("row").cast("double")
-        here = where <= at if inclusive else where < at
-        self.left_if = here if self.value is None else (F.col(self.axis) < self.value) | ((F.col(self.axis) == self.value) & here)
+def _table(spark: SparkSession, cuts: list[Cut]) -> DataFrame:
+    """The cuts as a table whose size Spark knows, so that it is broadcast only while it is small."""
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(c) for c in cuts], schema=CUT_FIELDS))
 
 
 def _coordinate(df: DataFrame, name: str) -> Column:
@@ -71,83 +84,68 @@ def _coordinate(df: DataFrame, name: str) -> Column:
     return F.coalesce(number, F.lit(-1.0))
 
 
-def _narrow(node: Node, bins: list, miss: float) -> bool:
-    """Close in on the cut from one histogram; true once the node is cut."""
-    below = node.below
-    for i, b in enumerate(bins):
-        if below + b.weight < node.goal and i < len(bins) - 1:
-            below += b.weight
-            continue
-        if b.weight <= miss or (b.lo == b.hi and node.value is not None):
-            node.cut(b.hi if node.goal - below > b.weight / 2 else b.lo, inclusive=node.goal - below > b.weight / 2)
-            return True
-        if b.lo == b.hi:
-            node.value, node.lo, node.hi = b.lo, float(b.first_row), float(b.last_row)
-        else:
-            node.lo, node.hi = b.lo, b.hi
-        node.below = below
-        return False
-    raise AssertionError("a node has rows")
-
-
-def _grow(points: DataFrame, root: Node, room: list[float], axes: list[str], miss: float) -> None:
-    """Cut every node until each leaf is one shard. ``room`` is the weight that each shard should get."""
-    ranges = None
-    level = [root] if root.last - root.first > 1 else []
-    while level:
-        by = {n.first: n for n in level}
+def _goal_bins(points: DataFrame, cuts: list[Cut], axes: list[str]) -> dict[int, T.Row]:
+    """For each open cut, the histogram bin in which its goal lies, and the weight before that bin."""
+    coordinate = F.element_at(F.array(*axes), F.col("axis") + 1)
+    place = F.when(F.col("value").isNull(), coordinate).when(coordinate == F.col("value"), F.col("row").cast("double"))
+    width = F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo")).otherwise(1.0)
+    slot = F.least(F.lit(BINS - 1), F.floor((F.col("place") - F.col("lo")) / width * BINS)).cast("int")
+    placed = points.join(_table(points.sparkSession, cuts), "node").withColumn("place", place).filter(F.col("place").between(F.col("lo"), F.col("hi")))
+    bins = placed.groupBy("node", slot.alias("bin")).agg(
+        F.sum("weight").alias("weight"), F.min("place").alias("lo"), F.max("place").alias("hi"),
+        F.min("row").alias("first_row"), F.max("row").alias("last_row"), F.first(F.col("goal") - F.col("below")).alias("open"),
+    )
+    until = F.sum("weight").over(Window.partitionBy("node").orderBy("bin"))
+    bin_ = F.struct((until - F.col("weight")).alias("before"), "weight", "lo", "hi", "first_row", "last_row")
+    ordered = bins.select("node", "bin", bin_.alias("found"), (until >= F.col("open")).alias("reached"))
+    goal = F.coalesce(F.min_by("found", F.when(F.col("reached"), F.col("bin"))), F.max_by("found", "bin"))
+    return {r.node: r.found for r in ordered.groupBy("node").agg(goal.alias("found")).collect()}
+
+
+def _grow(points: DataFrame, room: list[float], axes: list[str], miss: float) -> DataFrame:
+    """Cut nodes until each is one shard: ``row`` and ``shard`` of every point.
+
+    ``room`` is the weight that each shard should get. A node is named by its first shard.
+    """
+    filled = [0.0, *accumulate(room)]
+    points = points.withColumn("node", F.lit(0))
+    level, ranges = [(0, len(room))], None
+    while level := [(first, last) for first, last in level if last - first > 1]:
         ends = [f(a).alias(f"{f.__name__}_{a}") for a in axes for f in (F.min, F.max)]
-        found = {r.node: r for r in points.groupBy(root.leaf().alias("node")).agg(F.sum("weight").alias("weight"), *ends).collect()}
+        found = {r.node: r for r in points.groupBy("node").agg(F.sum("weight").alias("weight"), *ends).collect()}
         if not found:  # large documents only
-            return
+            break
         width = lambda r, a: r[f"max_{a}"] - r[f"min_{a}"]
         ranges = ranges or {a: width(next(iter(found.values())), a) or 1.0 for a in axes}
-        open_nodes = []
-        for first, n in by.items():
-            n.children = [Node(n.first, m := (n.first + n.last) // 2), Node(m, n.last)]
+        cuts, halves = [], []
+        for first, last in level:
+            middle = (first + last) // 2
+            halves += [(first, middle), (middle, last)]
             if not (r := found.get(first)):  # nothing to cut
-                n.axis, n.left_if = axes[0], F.lit(True)
                 continue
-            parts = [sum(room[c.first : c.last]) for c in n.children]
-            n.goal = r.weight * parts[0] / (sum(parts) or 1)
-            n.axis = max(axes, key=lambda a: width(r, a) / ranges[a])
-            n.lo, n.hi = r[f"min_{n.axis}"], r[f"max_{n.axis}"]
-            if n.lo == n.hi:  # all alike: cut by row
-                n.value, n.lo, n.hi = n.lo, 0.0, float(1 << 62)
-            open_nodes.append(n)
-        where = _paths(root)
-        while open_nodes:
-            node, place = F.lit(None).cast("int"), F.lit(None).cast("double")
-            slot = F.lit(None).cast("int")
-            for n in open_nodes:
-                mine = where[n.first]
-                node, place = F.when(mine, n.first).otherwise(node), F.when(mine, n.position()).otherwise(place)
-                slot = F.when(mine, F.least(F.lit(BINS - 1), F.floor((n.position() - n.lo) / ((n.hi - n.lo) or 1.0) * BINS).cast("int"))).otherwise(slot)
-                inside = n.position().between(n.lo, n.hi)
-                place = F.when(mine & ~F.coalesce(inside, F.lit(False)), F.lit(None)).otherwise(place)
-            bins: dict[int, list] = {n.first: [] for n in open_nodes}
-            placed = points.select(node.alias("node"), slot.alias("bin"), place.alias("place"), "row", "weight").filter("place is not null")
-            for r in placed.groupBy("node", "bin").agg(
-                F.sum("weight").alias("weight"), F.min("place").alias("lo"), F.max("place").alias("hi"), F.min("row").alias("first_row"), F.max("row").alias("last_row"),
-            ).orderBy("node", "bin").collect():
-                bins[r.node].append(r)
-            open_nodes = [n for n in open_nodes if not _narrow(n, bins[n.first], miss)]
-        level = [c for n in level for c in n.children if c.last - c.first > 1]
-
-
-def _paths(root: Node) -> dict[int, Column]:
-    """The condition that leads to each uncut or just opened node, by its first shard."""
-    out: dict[int, Column] = {}
-
-    def walk(n: Node, condition: Column) -> None:
-        if n.left_if is None:
-            out[n.first] = condition
-        else:
-            walk(n.children[0], condition & n.left_if)
-            walk(n.children[1], condition & ~n.left_if)
-
-    walk(root, F.lit(True))
-    return out
+            goal = r.weight * (filled[middle] - filled[first]) / ((filled[last] - filled[first]) or 1)
+            axis = max(axes, key=lambda a: width(r, a) / ranges[a])
+            cut = Cut(first, middle, goal, axes.index(axis), r[f"min_{axis}"], r[f"max_{axis}"])
+            if cut.lo == cut.hi:  # all alike: cut by row
+                cut.value, cut.lo, cut.hi = cut.lo, 0.0, float(1 << 62)
+            cuts.append(cut)
+        open_cuts = cuts
+        while open_cuts:
+            bins = _goal_bins(points, open_cuts, axes)
+            open_cuts = [c for c in open_cuts if not c.narrow(bins[c.node], miss)]
+        points = materialize(_descend(points, cuts, axes), "shard-nodes")
+        level = halves
+    return points.select("row", F.col("node").alias("shard"))
+
+
+def _descend(points: DataFrame, cuts: list[Cut], axes: list[str]) -> DataFrame:
+    """Move every row to the half of its node that it falls into."""
+    coordinate = F.element_at(F.array(*axes), F.col("axis") + 1)
+    upto = lambda place: (place < F.col("at")) | (F.col("inclusive") & (place == F.col("at")))
+    tied = (coordinate < F.col("value")) | ((coordinate == F.col("value")) & upto(F.col("row").cast("double")))
+    stays = F.when(F.col("value").isNull(), upto(coordinate)).otherwise(tied)
+    node = F.when(F.col("right").isNull() | stays, F.col("node")).otherwise(F.col("right"))
+    return points.join(_table(points.sparkSession, cuts), "node", "left").select("row", "weight", *axes, node.alias("node"))
 
 
 def _deal_large(sizes: list[tuple[int, int]], shards: int) -> tuple[dict[int, int], list[int]]:
@@ -188,11 +186,9 @@ def assign_shards(docs: DataFrame, size: Column, dimensions: tuple[str, ...], sh
     large = total / shards * LARGE
     alone, load = _deal_large([tuple(r) for r in points.filter(F.col("weight") > large).select("row", "weight").collect()], shards)
     small = materialize(points.filter(F.col("weight") <= large), "shard-points")
-    root = Node(0, shards)
-    _grow(small, root, _room(load, total - sum(load)), axes, total / shards * MISS)
-
-    dealt = docs.sparkSession.createDataFrame(list(alone.items()), "row long, alone int")
-    placed = points.join(dealt, "row", "left").select("row", F.coalesce("alone", root.leaf()).alias("shard"))
+    grown = _grow(small, _room(load, total - sum(load)), axes, total / shards * MISS)
+    dealt = docs.sparkSession.createDataFrame(pa.table({"row": pa.array(alone, pa.int64()), "shard": pa.array(alone.values(), pa.int32())}))
+    placed = grown.unionByName(dealt)
     numbered = _with_slots(placed, -(-count // (shards * SLOT_ROWS))).select(F.col("row").alias(row), F.col("shard").alias(shard), F.col("slot").alias(slot))
     return rows.join(numbered, row).select(*docs.columns, shard, slot)
 

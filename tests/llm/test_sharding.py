@@ -48,3 +48,17 @@ def test_huge_rows_and_few_rows(spark):
 def test_odd_documents(odd_docs, no_docs):
     assert queries.shard_documents(odd_docs).count() == odd_docs.count()
     assert queries.shard_documents(no_docs).count() == 0
+
+
+def test_two_thousand_shards(spark):
+    """Made-up rows; the plan of each level is the same for any number of shards."""
+    docs = spark.range(40_000).select("id", (F.col("id") % 97).alias("a"), F.lit(10).alias("size"))
+    placed = sharding.assign_shards(docs, F.col("size"), ("a", "id"), shards=2000)
+    rows = placed.groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert len(rows) == 2000 and all(r.last == r.n - 1 and 19 <= r.n <= 21 for r in rows)
+
+
+def test_documents_keep_their_text(spark, odd_docs):
+    placed = queries.shard_documents(odd_docs, with_text=True).drop("size").withColumnRenamed("size_", "size")
+    assert sorted(map(str, placed.select(*odd_docs.columns).collect())) == sorted(map(str, odd_docs.collect()))
+    assert placed.select("shard", "slot").distinct().count() == odd_docs.count()
