@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import decontamination, language, mixing, near_duplicates, queries
-from furrow.llm.frames import fresh_names, materialize
+from furrow.llm.frames import fresh_names
+from furrow.session import run_folder
+from furrow.sources import fs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every drawn document in one of 24 shards of near equal bytes."""
-    return queries.shard_documents(docs)
+    """Place every drawn document, with its text, in one of 24 shards of near equal bytes."""
+    return queries.shard_documents(docs, with_text=True)
 
 
 STAGES = [
@@ -50,8 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the documents of a folder.
+
+    A document drawn several times gives as many rows, told apart by shard and slot. A null or empty text has no language and
+    goes in the first stage; without documents the result is empty. What a stage wrote is removed once the next one is written.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
+    written = run_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+        path = f"{written}/{name.replace(' ', '-')}"
+        stage(spark, docs, folder).write.option("compression", "zstd").parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            fs.remove_staging(spark, before)
+        before = path
     return docs
