@@ -105,10 +105,9 @@ def _goal_bins(points: DataFrame, cuts: list[Cut], axes: list[str]) -> dict[int,
 def _grow(points: DataFrame, room: list[float], axes: list[str], miss: float) -> DataFrame:
     """Cut nodes until each is one shard: ``row`` and ``shard`` of every point.
 
-    ``room`` is the weight that each shard should get. A node is named by its first shard.
+    ``room`` is the weight that each shard should get. A node is named by its first shard; all points start in node 0.
     """
     filled = [0.0, *accumulate(room)]
-    points = points.withColumn("node", F.lit(0))
     level, ranges = [(0, len(room))], None
     while level := [(first, last) for first, last in level if last - first > 1]:
         ends = [f(a).alias(f"{f.__name__}_{a}") for a in axes for f in (F.min, F.max)]
@@ -185,7 +184,7 @@ def assign_shards(docs: DataFrame, size: Column, dimensions: tuple[str, ...], sh
     shards = shards or max(1, -(-total // target_bytes))
     large = total / shards * LARGE
     alone, load = _deal_large([tuple(r) for r in points.filter(F.col("weight") > large).select("row", "weight").collect()], shards)
-    small = materialize(points.filter(F.col("weight") <= large), "shard-points")
+    small = materialize(points.filter(F.col("weight") <= large).withColumn("node", F.lit(0)), "shard-points")
     grown = _grow(small, _room(load, total - sum(load)), axes, total / shards * MISS)
     dealt = docs.sparkSession.createDataFrame(pa.table({"row": pa.array(alone, pa.int64()), "shard": pa.array(alone.values(), pa.int32())}))
     placed = grown.unionByName(dealt)
