@@ -6,7 +6,8 @@ import datetime as dt
 
 from furrow.operators.erasure import mask_payload
 from furrow.operators.lineage import LEDGER_COLUMNS, close_erasures, files_to_erase, pending_erasures
-from furrow.sources.ledger import replace_ledger
+from furrow.plans import erasure as plans
+from furrow.sources.ledger import append_lineage, read_ledger, replace_ledger
 
 PAYLOAD = "id:string,phone:string,age:int,people:array<struct<name:string,role:string>>,tags:array<string>,home:struct<place:struct<street:string,floor:int>>"
 
@@ -54,3 +55,11 @@ def test_a_closed_ledger_has_nothing_pending(spark, tmp_path):
     after = replace_ledger(close_erasures(ledger, pending, files, now), path, str(tmp_path / "staged"))
     assert pending_erasures(after, "users", now).count() == 0 and after.count() == len(rows)
     assert {(r.table_name, r.entity_id, r.raw_file) for r in after.filter("erased_ts is not null").collect()} == {("users", "a", "f1"), ("users", "a", "f2")}
+
+
+def test_closing_performs_every_pending_delete_of_the_ledger(spark, tiny):
+    before = plans.record_lineage(spark, tiny)
+    after = plans.close_erasures(spark, tiny, days=0)
+    assert after.columns == list(LEDGER_COLUMNS) and after.count() == before.count()
+    deletes = before.filter("is_delete_request").select("event_id")
+    assert {r.event_id for r in after.filter("is_delete_performed").collect()} == {r.event_id for r in deletes.collect()} != set()
