@@ -67,3 +67,12 @@ def test_ledger_compares_a_batch_with_its_own_days(spark, tiny):
     own = ledger.rows_of_days(spark, path, [day])
     assert own.count() == rows.filter(F.col("n") == day).count() > 0
     assert "landing_month#" in _plan(own).split("PartitionFilters")[1] and str(day) in _plan(own).split("PushedFilters")[1]
+
+
+def test_a_ledger_that_began_without_rows_takes_later_ones(spark, tiny):
+    events = record_lineage(conform_feed(feed_raw(spark, tiny, FEED), FEED), FEED)
+    path = f"{run_folder(spark, 'test-empty-ledger')}/lineage"
+    ledger.append_lineage(spark, events.filter("false"), path)
+    assert ledger.read_ledger(spark, path).count() == 0
+    ledger.append_lineage(spark, events, path)
+    assert _rows(ledger.read_ledger(spark, path)) == _rows(events) != []
