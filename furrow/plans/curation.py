@@ -118,12 +118,31 @@ def load_to_warehouse(
     what the merge changed.
     """
     staged, source_count = stage_rows(source, f"{folder}/staging/{uuid.uuid4().hex[:12]}")
+    return load_staged(spark, staged, source_count, target, key, run_id, load_time, audit_folder or f"{folder}/audit", staged_wins_ties)
+
+
+def load_staged(
+    spark: SparkSession,
+    staged: DataFrame,
+    source_count: int,
+    target: str,
+    key: str,
+    run_id: str,
+    load_time: dt.datetime,
+    audit_folder: str,
+    staged_wins_ties: bool = False,
+    distinct_keys: bool = False,
+) -> tuple[int, Merge]:
+    """Load rows that are already written, as :func:`load_to_warehouse` does; ``source_count`` is how many there should be.
+
+    ``distinct_keys`` says that no key has two staged rows.
+    """
     staged_count = staged.count()
     if staged_count != source_count:
         raise RowCountMismatch(f"staged {staged_count} rows, source has {source_count}")
-    merged = merge_into_parts(spark, staged, target, key, "dateTimeOccurred", staged_wins_ties)
+    merged = merge_into_parts(spark, staged, target, key, "dateTimeOccurred", staged_wins_ties, distinct_keys=distinct_keys)
     audit = audit_row(spark, target.rstrip("/").rsplit("/", 1)[-1], staged_count, merged.rows, load_time, run_id)
-    warehouse.append_rows(audit, audit_folder or f"{folder}/audit")
+    warehouse.append_rows(audit, audit_folder)
     return staged_count, merged
 
 

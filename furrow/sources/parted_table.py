@@ -87,14 +87,23 @@ def _part(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count))
 
 
+def _write_load(spark: SparkSession, rows: DataFrame, root: str, load: str, key: str, count: int) -> dict[str, list]:
+    """Write rows as parts of a new load; return the load and number of rows of each part."""
+    path = f"{root}/load={load}"
+    # Adaptive execution lets several tasks write a large part and one task many small ones.
+    rows.withColumn("part", _part(key, count)).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(path)
+    return {str(n): [load, size] for n, size in spark.read.parquet(path).groupBy("part").count().collect()}
+
+
 def merge_into_parts(
-    spark: SparkSession, staged: DataFrame, root: str, key: str, order: str | Sequence[str], staged_wins_ties: bool = False, rows_per_part: int = ROWS_PER_PART
+    spark: SparkSession, staged: DataFrame, root: str, key: str, order: str | Sequence[str], staged_wins_ties: bool = False, rows_per_part: int = ROWS_PER_PART,
+    distinct_keys: bool = False,
 ) -> Merge:
     """Insert new keys, and replace stored rows by staged ones with a later ``order``, whole rows at a time.
 
     ``order`` names one column or several, compared in turn; a null is the oldest. At equal orders the stored row stays unless ``staged_wins_ties``. Of several staged rows of one key the
-    latest counts. The first merge creates the table. Without a change nothing is written. ``staged`` is read
-    several times, so it should be a written table.
+    latest counts; ``distinct_keys`` says that there is only one, which saves a sort of all staged rows. The first merge creates the table.
+    Without a change nothing is written. ``staged`` is read several times, so it should be a written table.
     """
     parts, load = _current(spark, root), uuid.uuid4().hex[:12]
     if parts is None:
@@ -102,8 +111,16 @@ def merge_into_parts(
         _publish(spark, root, parts)
     columns = T.StructType.fromJson(parts.schema).names
     order = [order] if isinstance(order, str) else list(order)
-    rows = latest_per_key(staged.select(*columns), key, [F.col(c) for c in order])
+    rows = staged.select(*columns)
+    if not distinct_keys:
+        rows = latest_per_key(rows, key, [F.col(c) for c in order])
     touched = [r[0] for r in staged.select(_part(key, parts.count)).distinct().collect()]
+    if not touched:
+        return Merge(0, 0, parts.rows)
+    if not parts.loads:  # all rows are new
+        parts = _Parts(parts.count, parts.schema, _write_load(spark, rows, root, load, key, parts.count))
+        _publish(spark, root, parts)
+        return Merge(parts.rows, 0, parts.rows)
     stored = _read(spark, root, parts, touched).select(F.col(key).alias("_key"), F.struct(*order).alias("_stored"))
     staged_order, stored_order = F.struct(*order), F.col("_stored")  # structs put a null first
     later = staged_order >= stored_order if staged_wins_ties else staged_order > stored_order
@@ -118,11 +135,8 @@ def merge_into_parts(
         changed = None if outgrown else [r[0] for r in tally]
         kept = _read(spark, root, parts, changed).join(changes.select(key), key, "left_anti").select(*columns)
         count = math.ceil(total / rows_per_part) if outgrown else parts.count
-        fresh = kept.unionByName(changes.select(*columns)).withColumn("part", _part(key, count))
-        # Adaptive execution lets several tasks write a large part and one task many small ones.
-        fresh.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{root}/load={load}")
-        sizes = spark.read.parquet(f"{root}/load={load}").groupBy("part").count().collect()
-        parts = _Parts(count, parts.schema, ({} if outgrown else parts.loads) | {str(n): [load, rows] for n, rows in sizes})
+        written = _write_load(spark, kept.unionByName(changes.select(*columns)), root, load, key, count)
+        parts = _Parts(count, parts.schema, ({} if outgrown else parts.loads) | written)
         _publish(spark, root, parts)
     fs.remove_staging(spark, changes_path)
     return Merge(inserted, replaced, parts.rows)

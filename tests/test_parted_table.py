@@ -65,3 +65,10 @@ def test_empty_loads(spark, table):
     assert merge(spark, table, [("a", "a1", 1)]) == (1, 0, 1)
     assert merge(spark, table, []) == (0, 0, 1)
     assert not [d for d in fs.list_dirs(spark, table) if d.startswith("_")]
+
+
+def test_rows_known_to_have_distinct_keys_merge_alike(spark, table):
+    first, then = [("a", "a1", 5), ("b", "b1", None), ("c", "c1", 5)], [("a", "a2", 5), ("b", "b2", 1), ("d", "d1", None)]
+    assert merge(spark, table, first, distinct_keys=True) == (3, 0, 3)
+    assert merge(spark, table, then, distinct_keys=True) == (1, 1, 4)
+    assert held(spark, table) == {"a": "a1", "b": "b2", "c": "c1", "d": "d1"}
